@@ -10,11 +10,18 @@ sees one row per fitted model.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark import cloudpickle
+from pyspark.sql.types import DoubleType
+
+# The pandas UDF below runs on executors, which need not have this package
+# installed: ship this module's functions by value with the UDF.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Coefficients of Wichura's AS 241 (PPND16), highest degree last:
 # central region (|p - 0.5| <= 0.425)
@@ -139,7 +146,7 @@ def student_t_two_sided(t: float, df: float) -> float:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def t_two_sided_p(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided Student-t p value of each (t, df) pair; null where undefined."""
     out = [None if (pd.isna(tv) or pd.isna(dv) or dv <= 0)

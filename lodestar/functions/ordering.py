@@ -40,7 +40,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
                                 for item in (F.lit(part), F.lit(off))])
     return (tagged
             .withColumn(rank_col, (F.element_at(offset_map, F.shiftright("_mid", 33))
-                                   + F.bitwise_and("_mid", F.lit(_LOW_BITS)) + 1))
+                                   + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1))
             .drop("_mid"))
 
 
