@@ -53,3 +53,13 @@ def read_files(spark: SparkSession, name: str, paths: list[str],
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(*paths)
+
+
+def table_stream_path(data_dir: str, name: str) -> str:
+    """A path that a file stream source can read for table ``name`` of ``data_dir``.
+
+    A stream source lists a folder or a glob; a table stored as one parquet
+    file is matched by a one-character class, which names exactly that file
+    (or folder) and nothing else in ``data_dir``.
+    """
+    return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
