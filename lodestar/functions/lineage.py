@@ -26,3 +26,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize_partitioned(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """Checkpoint ``df`` hash-partitioned on ``keys`` and keep that partitioning known.
+
+    Later joins on the same keys then shuffle only their other side. Adaptive
+    execution can hide the partitioning of the checkpointed plan, so it is
+    suspended for this one write and restored afterwards.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(partitions, *keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)

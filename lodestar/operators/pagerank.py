@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from lodestar.functions.lineage import materialize
+from lodestar.functions.lineage import materialize, materialize_partitioned
 from lodestar.operators.graph import Graph, edge_ends, vertex_degrees
 
 log = logging.getLogger(__name__)
@@ -53,46 +53,101 @@ def chebyshev_coefficients(lo: float, hi: float, n: int) -> list[tuple[float, fl
     return out
 
 
+def fan_out_table(arcs: DataFrame, restart: DataFrame,
+                  partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """(src, salt, dst, weight, keep): every arc plus one ``keep`` entry per vertex.
+
+    Joining the state with this table once per round both carries each row
+    forward (its ``keep`` entry) and sends its messages along the arcs, so a
+    round reads the previous state exactly once and rounds can be chained
+    without the plan doubling.
+
+    The table is hash-partitioned once on (src, salt) and kept that way, so
+    rounds shuffle only the state, never the graph. A vertex with more
+    entries than an even share (total / partitions) has its entries spread
+    over ceil(degree / share) salts; there are fewer such vertices than
+    partitions, so their (id, salts) table is broadcast. Returns the table and
+    the salts (None when no vertex needs them).
+    """
+    spark = arcs.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    arcs = arcs.select("src", "dst", F.col("weight").cast("double"), F.lit(False).alias("keep"))
+    ids = (arcs.select(F.col("src").alias("id")).unionByName(arcs.select(F.col("dst").alias("id")))
+           .unionByName(restart.select("id")).distinct())
+    entries = materialize(arcs.unionByName(ids.select(
+        F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("weight"),
+        F.lit(True).alias("keep"))))
+    per_src = entries.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    total = per_src.agg(F.sum("n")).first()[0] or 0
+    share = max(1, -(-total // n_parts))
+    salts = materialize(per_src.where(F.col("n") > share).select(
+        F.col("src").alias("id"), F.ceil(F.col("n") / F.lit(share)).cast("int").alias("k")))
+    if salts.isEmpty():
+        plain = entries.select("src", F.lit(0).alias("salt"), "dst", "weight", "keep")
+        return materialize_partitioned(plain, n_parts, "src", "salt"), None
+    salted = (entries.join(F.broadcast(salts), entries["src"] == salts["id"], "left")
+              .select("src", F.when(F.col("k").isNull(), F.lit(0))
+                      .otherwise(F.pmod(F.xxhash64("dst"), F.col("k"))).cast("int").alias("salt"),
+                      "dst", "weight", "keep"))
+    return materialize_partitioned(salted, n_parts, "src", "salt"), salts
+
+
+def _round(state: DataFrame, fan_out: DataFrame, salts: DataFrame | None, c: float,
+           alpha: float, beta: float) -> DataFrame:
+    """One Chebyshev step: x += alpha * p with p = r + beta * p and r = b - x + c W x."""
+    keep = F.col("keep")
+    if salts is None:
+        spread = state.select("seed", "id", "b", "x", "p", F.lit(0).alias("salt"))
+    else:
+        spread = (state.join(F.broadcast(salts), "id", "left")
+                  .select("seed", "id", "b", "x", "p",
+                          F.explode(F.sequence(F.lit(0), F.coalesce("k", F.lit(1)) - 1))
+                          .alias("salt")))
+    sent = (spread.join(fan_out, (spread["id"] == fan_out["src"])
+                        & (spread["salt"] == fan_out["salt"]))
+            .where(keep | (F.col("x") != 0.0))
+            .select("seed", F.col("dst").alias("id"),
+                    F.when(keep, F.col("b")).otherwise(0.0).alias("b"),
+                    F.when(keep, F.col("x")).otherwise(0.0).alias("x"),
+                    F.when(keep, F.col("p")).otherwise(0.0).alias("p"),
+                    F.when(keep, F.lit(0.0)).otherwise(F.col("x") * F.col("weight")).alias("wx")))
+    merged = sent.groupBy("seed", "id").agg(F.sum("b").alias("b"), F.sum("x").alias("x"),
+                                             F.sum("p").alias("p"), F.sum("wx").alias("wx"))
+    r = F.col("b") - F.col("x") + F.lit(c) * F.col("wx")
+    p_new = r + F.lit(beta) * F.col("p")
+    return merged.select("seed", "id", "b", (F.col("x") + F.lit(alpha) * p_new).alias("x"),
+                         p_new.alias("p"), r.alias("r"))
+
+
 def solve_restart_system(arcs: DataFrame, restart: DataFrame, c: float,
-                         spectrum: tuple[float, float], rtol: float = 1e-12,
-                         max_iter: int = 500, check_every: int = 4) -> SolveResult:
+                         spectrum: tuple[float, float], rtol: float = 1e-10,
+                         max_iter: int = 500, rounds_per_job: int = 4) -> SolveResult:
     """Solve ``x = b + c W x`` for every seed.
 
     ``arcs``: (src, dst, weight); ``restart``: (seed, id, b). Rows only appear
     for vertices the mass has reached, so each seed's work stays inside its
-    component.
+    component. ``rounds_per_job`` rounds are planned together and then
+    materialized as a reliable checkpoint, where convergence is tested: every
+    row's residual must be within ``rtol`` of its value.
     """
     lo, hi = spectrum
     coefs = chebyshev_coefficients(lo, hi, max_iter)
-    arcs = arcs.select("src", "dst", F.col("weight").cast("double"))
-    state = materialize(restart.select("seed", "id", F.col("b").cast("double"),
-                                       F.lit(0.0).alias("x"), F.lit(0.0).alias("p"),
-                                       F.lit(1.0).alias("r")))
+    fan_out, salts = fan_out_table(arcs, restart)
+    state = materialize(restart.groupBy("seed", "id").agg(F.sum("b").cast("double").alias("b"))
+                        .select("seed", "id", "b", F.lit(0.0).alias("x"), F.lit(0.0).alias("p"),
+                                F.lit(1.0).alias("r")))
     converged = False
     it = 0
-    for it in range(1, max_iter + 1):
-        alpha, beta = coefs[it - 1]
-        messages = (state.where(F.col("x") != 0.0)
-                    .select("seed", F.col("id").alias("src"), "x")
-                    .join(arcs, "src")
-                    .select("seed", F.col("dst").alias("id"),
-                            F.lit(0.0).alias("b"), F.lit(0.0).alias("x"), F.lit(0.0).alias("p"),
-                            (F.col("x") * F.col("weight")).alias("wx")))
-        merged = (state.select("seed", "id", "b", "x", "p", F.lit(0.0).alias("wx"))
-                  .unionByName(messages)
-                  .groupBy("seed", "id")
-                  .agg(F.sum("b").alias("b"), F.sum("x").alias("x"),
-                       F.sum("p").alias("p"), F.sum("wx").alias("wx")))
-        r = F.col("b") - F.col("x") + F.lit(c) * F.col("wx")
-        p_new = r + F.lit(beta) * F.col("p")
-        state = materialize(merged.select(
-            "seed", "id", "b", (F.col("x") + F.lit(alpha) * p_new).alias("x"),
-            p_new.alias("p"), r.alias("r")))
-        if it % check_every == 0 or it == max_iter:
-            worst = state.where(F.abs("r") > F.lit(rtol) * F.abs("x") + F.lit(1e-300)).isEmpty()
-            if worst:
-                converged = True
-                break
+    while it < max_iter:
+        for _ in range(min(rounds_per_job, max_iter - it)):
+            alpha, beta = coefs[it]
+            state = _round(state, fan_out, salts, c, alpha, beta)
+            it += 1
+        state = materialize(state)
+        unresolved = state.agg(F.count_if(F.abs("r") > F.lit(rtol) * F.abs("x"))).first()[0]
+        if unresolved == 0:
+            converged = True
+            break
     if not converged:
         log.warning("restart system did not converge in %d iterations", it)
     return SolveResult(state.select("seed", "id", F.col("x").alias("score")), it, converged)
@@ -108,7 +163,7 @@ def random_walk_arcs(graph: Graph) -> DataFrame:
 
 
 def personalized_pagerank(graph: Graph, seeds: DataFrame, damping: float = 0.85,
-                          rtol: float = 1e-12, max_iter: int = 500) -> SolveResult:
+                          rtol: float = 1e-10, max_iter: int = 500) -> SolveResult:
     """Scores of ``p = (1-d) e_seed + d A D^-1 p`` for each seed in ``seeds(seed)``.
 
     Scores of a seed sum to 1 over its component; an edgeless seed scores 1
