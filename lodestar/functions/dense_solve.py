@@ -1,0 +1,67 @@
+"""Many right-hand sides of one small linear system, solved inside tasks.
+
+When a system lives on a bounded key set (for example the shows of a fixed
+catalogue), its matrix is inverted once and broadcast; each task then solves
+the right-hand sides of the seeds it holds with one matrix product, instead
+of running one distributed round per iteration of an iterative solver.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Executors need not have this package installed: ship these functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_DENSE_KEYS = 2048
+
+
+def solve_many(rhs: DataFrame, entries: list[tuple[int, int, float]], keys: list[int],
+               c: float) -> DataFrame:
+    """(seed, id, x) solving x = b + c W x for each seed, W given by (src, dst, weight) entries.
+
+    ``rhs`` holds (seed, id, b). Only ids reachable from a seed's b through W
+    get rows, and only where x > 0. ``keys`` must hold every id, and at most
+    ``MAX_DENSE_KEYS`` of them, so the broadcast inverse stays small.
+    """
+    if len(keys) > MAX_DENSE_KEYS:
+        raise ValueError(f"{len(keys)} keys exceed the dense limit of {MAX_DENSE_KEYS}")
+    spark = rhs.sparkSession
+    n = len(keys)
+    index = {k: i for i, k in enumerate(keys)}
+    w = np.zeros((n, n))
+    for src, dst, weight in entries:
+        w[index[dst], index[src]] += weight
+    inverse = np.linalg.inv(np.eye(n) - c * w)
+    shared = spark.sparkContext.broadcast((np.asarray(keys, dtype="int64"), inverse, w != 0))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, inv, links = shared.value
+        pos = {int(k): i for i, k in enumerate(ids)}
+        frames = list(batches)
+        if not frames:
+            return
+        part = pd.concat(frames)
+        for seed, rows in part.groupby("seed"):
+            b = np.zeros(len(ids))
+            for i, v in zip(rows["id"].to_numpy(), rows["b"].to_numpy()):
+                b[pos[int(i)]] += v
+            reach = b != 0
+            while True:
+                grown = reach | links[:, reach].any(axis=1)
+                if (grown == reach).all():
+                    break
+                reach = grown
+            x = inv @ b
+            keep = reach & (x > 0)
+            yield pd.DataFrame({"seed": np.full(int(keep.sum()), seed, dtype="int64"),
+                                "id": ids[keep], "x": x[keep]})
+
+    return (rhs.select("seed", "id", "b").repartition("seed")
+            .mapInPandas(solve, "seed BIGINT, id BIGINT, x DOUBLE"))
