@@ -176,6 +176,26 @@ def reward_curves(pulls: DataFrame, warmup: DataFrame | None = None,
             .select(EXP, "game", (F.col("v_cum") / F.col("t")).alias("value")))
 
 
+def regret_curves(pulls: DataFrame) -> DataFrame:
+    """(experiment_id, t, best_mean, cumulative_regret, average_regret) at every pull.
+
+    The benchmark is the best arm's mean reward over the whole log of its
+    experiment, mu*. After pulls 1..t (step order, warm-up included) the
+    cumulative regret is t * mu* minus the reward obtained, and the average
+    regret divides it by t. A policy that finds the best arm early flattens
+    the cumulative curve; one that keeps exploring grows it linearly.
+    """
+    best = (pulls.groupBy(EXP, "arm").agg(F.avg("reward").alias("mean"))
+            .groupBy(EXP).agg(F.max("mean").alias("best_mean")))
+    steps = pulls.select(EXP, "step", "event_id", F.col("reward").alias("r"))
+    run = running_totals(steps, [EXP], "step", ["r"], tie_cols=["event_id"], count_col="t")
+    regret = F.col("t") * F.col("best_mean") - F.col("r_cum")
+    return (run.join(best, EXP)
+            .select(EXP, F.col("t").cast("long").alias("t"), "best_mean",
+                    regret.alias("cumulative_regret"),
+                    (regret / F.col("t")).alias("average_regret")))
+
+
 def ucb1_replay(pulls: DataFrame, configured: DataFrame | None = None,
                 alphas: DataFrame | None = None,
                 default_alpha: float = DEFAULT_ALPHA) -> DataFrame:

@@ -168,3 +168,47 @@ def approx_frequencies(items: DataFrame, depth: int = 5, width: int = 1 << 16,
     return (probe.join(F.broadcast(sketch), ["row", "bucket"], "left")
             .groupBy("item").agg(F.min(F.coalesce("count", F.lit(0))).cast("long")
                                  .alias("estimate")))
+
+
+def size_tradeoff(items: DataFrame, widths: tuple[int, ...],
+                  hashes: tuple[tuple[int, int], ...] = DEFAULT_HASHES,
+                  modulus: int = DEFAULT_MODULUS, threshold: int = 10000) -> DataFrame:
+    """Estimate error of heavy and light items for every sketch width and depth.
+
+    Returns (width, depth, cells, item_class, n_items, mean_rel_error,
+    max_rel_error, exact_share), where a sketch of depth d uses the first d
+    hash rows and item_class is 'heavy' (true count above ``threshold``) or
+    'light'. All widths are built in one pass over the feed: every occurrence
+    goes to one cell per (width, hash row), partially aggregated per task, so
+    the sketches together hold at most depth x sum(widths) cells and are
+    broadcast when probed. The estimate of depth d is the minimum over the
+    first d rows, so every depth comes from the same probe.
+    """
+    depth = len(hashes)
+    specs = [SketchSpec(hashes, modulus, w) for w in widths]
+    # one (width, row, bucket) triple per occurrence, width and hash row
+    cells = F.array(*[F.struct(F.lit(s.width).alias("width"), F.lit(r + 1).alias("row"),
+                               col.cast("int").alias("bucket"))
+                      for s in specs for r, col in enumerate(bucket_columns(F.col("item"), s))])
+    valid = items.where(F.col("item").isNotNull())
+    sketches = (valid.select(F.inline(cells)).groupBy("width", "row", "bucket")
+                .agg(F.count(F.lit(1)).alias("count")))
+    counts = exact_counts(valid)
+    probe = counts.select("item", "true_count", F.inline(cells))
+    per_row = probe.join(F.broadcast(sketches), ["width", "row", "bucket"], "left")
+    by_depth = per_row.groupBy("item", "width", "true_count").agg(
+        *[F.min(F.when(F.col("row") <= d, F.coalesce("count", F.lit(0)))).alias(f"e{d}")
+          for d in range(1, depth + 1)])
+    stacked = by_depth.select(
+        "width", "true_count",
+        F.inline(F.array(*[F.struct(F.lit(d).alias("depth"), F.col(f"e{d}").alias("estimate"))
+                           for d in range(1, depth + 1)])))
+    rel = (F.col("estimate") - F.col("true_count")) / F.col("true_count")
+    cls = F.when(F.col("true_count") > F.lit(threshold), "heavy").otherwise("light")
+    return (stacked.groupBy("width", "depth", cls.alias("item_class"))
+            .agg(F.count(F.lit(1)).alias("n_items"), F.avg(rel).alias("mean_rel_error"),
+                 F.max(rel).alias("max_rel_error"),
+                 F.avg((F.col("estimate") == F.col("true_count")).cast("double"))
+                 .alias("exact_share"))
+            .select("width", "depth", (F.col("width") * F.col("depth")).alias("cells"),
+                    "item_class", "n_items", "mean_rel_error", "max_rel_error", "exact_share"))

@@ -114,6 +114,18 @@ SELECT x.policy, count(*)::BIGINT AS n_experiments, sum(n)::BIGINT AS n_pulls,
 FROM e JOIN experiments x USING (experiment_id) GROUP BY x.policy
 """
 
+REGRET_CURVES_SQL = f"""
+WITH p AS ({PULLS_SQL}),
+b AS (SELECT experiment_id, max(m) AS best_mean
+      FROM (SELECT experiment_id, arm, avg(reward) AS m FROM p GROUP BY 1, 2) a GROUP BY 1),
+r AS (SELECT experiment_id, row_number() OVER o AS t, sum(reward) OVER o AS s FROM p
+      WINDOW o AS (PARTITION BY experiment_id ORDER BY step, event_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT r.experiment_id, x.policy, r.t::BIGINT AS t, b.best_mean,
+       r.t * b.best_mean - r.s AS cumulative_regret, (r.t * b.best_mean - r.s) / r.t AS average_regret
+FROM r JOIN b USING (experiment_id) JOIN experiments x USING (experiment_id)
+"""
+
 UCB1_REPLAY_SQL = f"""
 WITH p AS (SELECT q.*, row_number() OVER (PARTITION BY experiment_id ORDER BY step, event_id) AS t
            FROM ({PULLS_SQL}) q
@@ -234,6 +246,13 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.policy_comparison(rewarded(spark, data_dir), experiments(spark, data_dir))
 
 
+def regret_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running regret against the best arm at every pull, labelled with the policy."""
+    policies = experiments(spark, data_dir).select(bd.EXP, "policy")
+    return bd.regret_curves(rewarded(spark, data_dir)).join(policies, bd.EXP).select(
+        bd.EXP, "policy", "t", "best_mean", "cumulative_regret", "average_regret")
+
+
 def _quarantine(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Write lost outcomes to ``out/lost_outcomes`` and return the rewarded pulls."""
     raw = pull_log(spark, data_dir)

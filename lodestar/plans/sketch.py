@@ -73,6 +73,29 @@ FROM ({ITEM_ERRORS_SQL}) e WHERE true_count > 10000
 
 ESTIMATED_HEAVY_SQL = f"SELECT item, estimate FROM ({ESTIMATES_SQL}) e WHERE estimate > 10000"
 
+SIZE_TRADEOFF_SQL = f"""
+WITH c AS ({EXACT_COUNTS_SQL}),
+w AS (SELECT unnest([1000, 2500, 5000, 10000, 20000]) AS width),
+cell AS (SELECT w.width, h.row, ((h.a * (((item % 123457) + 123457) % 123457) + h.b) % 123457
+                                 % w.width) AS bucket, v.item
+         FROM ({VALID_ITEMS_SQL}) v, w, {HASH_ROWS_SQL}),
+sk AS (SELECT width, row, bucket, count(*) AS count FROM cell GROUP BY 1, 2, 3),
+probe AS (SELECT c.item, c.true_count, w.width, h.row,
+                 ((h.a * (((c.item % 123457) + 123457) % 123457) + h.b) % 123457 % w.width) AS bucket
+          FROM c, w, {HASH_ROWS_SQL}),
+d AS (SELECT unnest([1, 2, 3, 4, 5]) AS depth),
+est AS (SELECT p.item, p.true_count, p.width, d.depth, min(coalesce(sk.count, 0)) AS estimate
+        FROM probe p LEFT JOIN sk USING (width, row, bucket) JOIN d ON p.row <= d.depth
+        GROUP BY 1, 2, 3, 4)
+SELECT width::INTEGER AS width, depth::INTEGER AS depth, (width * depth)::INTEGER AS cells,
+       CASE WHEN true_count > 10000 THEN 'heavy' ELSE 'light' END AS item_class,
+       count(*)::BIGINT AS n_items,
+       avg((estimate - true_count)::DOUBLE / true_count) AS mean_rel_error,
+       max((estimate - true_count)::DOUBLE / true_count) AS max_rel_error,
+       avg(CASE WHEN estimate = true_count THEN 1.0 ELSE 0.0 END) AS exact_share
+FROM est GROUP BY 1, 2, 3, 4
+"""
+
 ERROR_POINTS_SQL = f"""
 SELECT item, log10(true_count::DOUBLE) AS x, log10(rel_error) AS y
 FROM ({ITEM_ERRORS_SQL}) e WHERE true_count > 10000 AND estimate > true_count
@@ -161,6 +184,15 @@ def estimated_heavy_items(spark: SparkSession, data_dir: str,
     return sk.estimated_heavy_items(sk.sketch_build(items), items, threshold)
 
 
+TRADEOFF_WIDTHS = (1000, 2500, 5000, 10000, 20000)
+
+
+def sketch_size_tradeoff(spark: SparkSession, data_dir: str,
+                         widths: tuple[int, ...] = TRADEOFF_WIDTHS) -> DataFrame:
+    """Heavy and light item errors for each sketch width and depth, to choose a sketch size."""
+    return sk.size_tradeoff(feed_items(spark, data_dir), widths, threshold=HEAVY_THRESHOLD)
+
+
 def approx_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.approx_frequencies(feed_items(spark, data_dir))
 

@@ -50,6 +50,17 @@ def test_curves(spark, pulls):
     assert [round(r.value, 6) for r in comp] == [0.4, 0.5, 0.571429, 0.5]
 
 
+def test_regret_by_brute_force(pulls):
+    # best arm mean is arm 1's 3/4; regret after t pulls is t * 3/4 minus the rewards so far
+    rows = bd.regret_curves(pulls).orderBy("t").collect()
+    expected, total = [], 0.0
+    for t, (_, r) in enumerate(LOG, start=1):
+        total += r
+        expected.append((t, 0.75 * t - total))
+    assert [(r.t, round(r.cumulative_regret, 9)) for r in rows] == expected
+    assert all(math.isclose(r.average_regret, r.cumulative_regret / r.t) for r in rows)
+
+
 def test_warmup_served_first(spark, pulls):
     extra = spark.createDataFrame([(1, 6), (1, 5)], "experiment_id BIGINT, arm INT")
     stats = bd.arm_stats(pulls, extra)
@@ -123,6 +134,7 @@ def test_next_arm_on_sample(spark, out_dir):
     ("reward_curves", pb.REWARD_CURVES_SQL),
     ("complication_curves", pb.COMPLICATION_CURVES_SQL),
     ("policy_comparison", pb.POLICY_COMPARISON_SQL),
+    ("regret_curves", pb.REGRET_CURVES_SQL),
 ])
 def test_queries_match_sql(spark, folder, name, sql):
     assert_matches_sql(getattr(pb, name)(spark, data_dir(folder)), data_dir(folder), sql)

@@ -81,6 +81,35 @@ def test_approx_frequencies_bound(spark):
     assert close >= 0.99 * len(exact)
 
 
+def test_size_tradeoff_by_brute_force(spark):
+    # made-up feed with a null item; widths 2 and 7 force collisions, threshold 2 makes heavies
+    counts = {1: 5, 2: 3, 3: 2, 7: 1, 9: 1, 123458: 1}
+    feed_rows = items_df(spark, counts).unionByName(spark.createDataFrame([(None,)], "item BIGINT"))
+    hashes, p = sk.DEFAULT_HASHES[:3], sk.DEFAULT_MODULUS
+    got = {(r.width, r.depth, r.item_class): (r.n_items, round(r.mean_rel_error, 9),
+                                               round(r.max_rel_error, 9), r.exact_share)
+           for r in sk.size_tradeoff(feed_rows, (2, 7), hashes, p, threshold=2).collect()}
+    expected = {}
+    for w in (2, 7):
+        def cell(row, item):
+            a, b = hashes[row]
+            return (a * (item % p) + b) % p % w
+        table = {}
+        for item, n in counts.items():
+            for row in range(len(hashes)):
+                table[(row, cell(row, item))] = table.get((row, cell(row, item)), 0) + n
+        for d in range(1, len(hashes) + 1):
+            groups = {}
+            for item, n in counts.items():
+                est = min(table[(row, cell(row, item))] for row in range(d))
+                groups.setdefault("heavy" if n > 2 else "light", []).append((est - n) / n)
+            for cls, errs in groups.items():
+                expected[(w, d, cls)] = (len(errs), round(sum(errs) / len(errs), 9),
+                                         round(max(errs), 9),
+                                         sum(e == 0 for e in errs) / len(errs))
+    assert got == expected
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", [
     ("read_stream_items", ps.VALID_ITEMS_SQL),
@@ -94,6 +123,7 @@ def test_approx_frequencies_bound(spark):
     ("sketch_error", ps.ITEM_ERRORS_SQL),
     ("heavy_items", ps.HEAVY_ITEMS_SQL),
     ("estimated_heavy_items", ps.ESTIMATED_HEAVY_SQL),
+    ("sketch_size_tradeoff", ps.SIZE_TRADEOFF_SQL),
 ])
 def test_queries_match_sql(spark, folder, name, sql):
     assert_matches_sql(getattr(ps, name)(spark, data_dir(folder)), data_dir(folder), sql)
