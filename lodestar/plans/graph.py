@@ -208,6 +208,19 @@ def conductance_sweep(spark: SparkSession, data_dir: str, seed: int = 1) -> Data
     return sweep.conductance_sweep(comp, ranks).drop("score")
 
 
+def seed_communities(spark: SparkSession, data_dir: str,
+                     seeds=CELEBRITY_SEEDS) -> DataFrame:
+    """Members of each seed's lowest-conductance PageRank sweep prefix, one row per member."""
+    graph = friendship_graph(spark, data_dir)
+    graph = g.Graph(materialize(graph.vertices), materialize(graph.edges))
+    seed_df = spark.createDataFrame([(int(s),) for s in seeds], "seed BIGINT")
+    solved = pr.personalized_pagerank(graph, seed_df)
+    if not solved.converged:
+        log.warning("PageRank from %d seeds stopped after %d iterations without converging",
+                    len(seeds), solved.iterations)
+    return sweep.seed_communities(graph, materialize(solved.scores))
+
+
 def seed_community_sweep_job(spark: SparkSession, data_dir: str, seed: int = 1,
                              out_dir: str | None = None) -> DataFrame:
     """Label components, isolate the seed's, score it, and sweep conductance.

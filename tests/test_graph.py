@@ -183,3 +183,34 @@ def test_sample_laws(spark):
     best = pg.densest_subgraph_stats(spark, folder).first()
     assert best.density == max(r.density for r in trace)
     assert best.n_rounds == len(trace)
+
+
+def test_seed_communities_by_brute_force(spark):
+    # made-up graph: triangles 1-2-3 and 4-5-6 joined by 3-4, pendant 7, separate edge 10-11
+    edges = [(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6), (6, 7), (10, 11)]
+    ids = sorted({v for e in edges for v in e})
+    graph = g.Graph(spark.createDataFrame([(v,) for v in ids], "id BIGINT"),
+                    spark.createDataFrame(edges, "src BIGINT, dst BIGINT"))
+    # made-up scores, with a tie between 5 and 6 under seed 1
+    scores = {1: {1: 0.3, 2: 0.2, 3: 0.2, 4: 0.1, 5: 0.08, 6: 0.08, 7: 0.04},
+              10: {10: 0.6, 11: 0.4}}
+    score_df = spark.createDataFrame(
+        [(s, v, x) for s, row in scores.items() for v, x in row.items()],
+        "seed BIGINT, id BIGINT, score DOUBLE")
+    got = sorted(tuple(r) for r in sweep.seed_communities(graph, score_df).collect())
+    degree = {v: sum(v in e for e in edges) for v in ids}
+    expected = []
+    for seed, row in scores.items():
+        order = sorted(row, key=lambda v: (-row[v], v))
+        total = sum(degree[v] for v in order)
+        best = None
+        for k in range(1, len(order) + 1):
+            inside = set(order[:k])
+            vol = sum(degree[v] for v in inside)
+            cut = sum((a in inside) != (b in inside) for a, b in edges)
+            denom = min(vol, total - vol)
+            if denom:
+                best = min(best or (cut / denom, k), (cut / denom, k))
+        phi, size = best
+        expected += [(seed, k + 1, v, size, phi) for k, v in enumerate(order[:size])]
+    assert got == sorted(expected)
