@@ -121,7 +121,7 @@ def _round(state: DataFrame, fan_out: DataFrame, salts: DataFrame | None, c: flo
 
 def solve_restart_system(arcs: DataFrame, restart: DataFrame, c: float,
                          spectrum: tuple[float, float], rtol: float = 1e-10,
-                         max_iter: int = 500, rounds_per_job: int = 4) -> SolveResult:
+                         max_iter: int = 500, rounds_per_job: int = 8) -> SolveResult:
     """Solve ``x = b + c W x`` for every seed.
 
     ``arcs``: (src, dst, weight); ``restart``: (seed, id, b). Rows only appear
