@@ -171,8 +171,14 @@ def _seed_scores(spark: SparkSession, graph: g.Graph, seed: int) -> pr.SolveResu
 
 
 def personalized_pagerank(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    comp = _seed_graph(spark, data_dir, seed)
-    return _seed_scores(spark, comp, seed).scores.select("id", "score")
+    """PageRank from one seed; its rows cover exactly the seed's component.
+
+    The mass never leaves the component, so the solve runs on the whole graph
+    and no component labelling is needed.
+    """
+    graph = friendship_graph(spark, data_dir)
+    graph = g.Graph(materialize(graph.vertices), materialize(graph.edges))
+    return _seed_scores(spark, graph, seed).scores.select("id", "score")
 
 
 def multi_seed_pagerank(spark: SparkSession, data_dir: str,

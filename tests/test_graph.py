@@ -214,3 +214,14 @@ def test_seed_communities_by_brute_force(spark):
         phi, size = best
         expected += [(seed, k + 1, v, size, phi) for k, v in enumerate(order[:size])]
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_seed_pagerank_stays_in_component(spark, folder):
+    whole = {r.id: r.score for r in pg.personalized_pagerank(spark, data_dir(folder)).collect()}
+    comp = pg._seed_graph(spark, data_dir(folder), 1)
+    inside = {r.id: r.score for r in
+              pr.personalized_pagerank(comp, spark.createDataFrame([(1,)], "seed BIGINT"))
+              .scores.collect()}
+    assert whole.keys() == inside.keys()
+    assert all(abs(whole[v] - inside[v]) <= 1e-9 * max(inside[v], 1e-12) + 1e-15 for v in inside)
