@@ -195,12 +195,23 @@ def multi_seed_pagerank(spark: SparkSession, data_dir: str,
 
 
 def _ranked(spark: SparkSession, data_dir: str, seed: int):
-    comp = _seed_graph(spark, data_dir, seed)
-    solved = _seed_scores(spark, comp, seed)
+    """The seed's component, its PageRank and the ranks of its vertices.
+
+    A converged solve has a row for every vertex of the seed's component and
+    no other, so the component is read off the scores: its vertices are the
+    scored ids and its edges those whose first end is scored.
+    """
+    graph = friendship_graph(spark, data_dir)
+    graph = g.Graph(materialize(graph.vertices), materialize(graph.edges))
+    solved = _seed_scores(spark, graph, seed)
     if not solved.converged:
         log.warning("PageRank from %d stopped after %d iterations without converging",
                     seed, solved.iterations)
-    ranks = materialize(sweep.rank_by_score(solved.scores.select("id", "score")))
+    scores = materialize(solved.scores.select("id", "score"))
+    ids = scores.select("id")
+    comp = g.Graph(ids, materialize(graph.edges.join(ids.withColumnRenamed("id", "src"),
+                                                     "src", "left_semi")))
+    ranks = materialize(sweep.rank_by_score(scores))
     return comp, solved, ranks
 
 

@@ -225,3 +225,15 @@ def test_seed_pagerank_stays_in_component(spark, folder):
               .scores.collect()}
     assert whole.keys() == inside.keys()
     assert all(abs(whole[v] - inside[v]) <= 1e-9 * max(inside[v], 1e-12) + 1e-15 for v in inside)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scored_vertices_are_the_seed_component(spark, folder):
+    comp, _, ranks = pg._ranked(spark, data_dir(folder), 1)
+    labelled = pg._seed_graph(spark, data_dir(folder), 1)
+    assert sorted(r.id for r in comp.vertices.collect()) == \
+        sorted(r.id for r in labelled.vertices.collect())
+    assert sorted(tuple(r) for r in comp.edges.select("src", "dst").collect()) == \
+        sorted(tuple(r) for r in labelled.edges.select("src", "dst").collect())
+    assert [r.rank for r in ranks.orderBy("rank").collect()] == \
+        list(range(1, labelled.vertices.count() + 1))
