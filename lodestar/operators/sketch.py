@@ -178,7 +178,9 @@ def size_tradeoff(items: DataFrame, widths: tuple[int, ...],
     Returns (width, depth, cells, item_class, n_items, mean_rel_error,
     max_rel_error, exact_share), where a sketch of depth d uses the first d
     hash rows and item_class is 'heavy' (true count above ``threshold``) or
-    'light'. All widths are built in one pass over the feed: every occurrence
+    'light'. A cell counts the occurrences of the items hashing to it, which
+    is the sum of their exact counts, so all widths are built from the exact
+    count table (one row per distinct item, not per occurrence): every item
     goes to one cell per (width, hash row), partially aggregated per task, so
     the sketches together hold at most depth x sum(widths) cells and are
     broadcast when probed. The estimate of depth d is the minimum over the
@@ -190,11 +192,10 @@ def size_tradeoff(items: DataFrame, widths: tuple[int, ...],
     cells = F.array(*[F.struct(F.lit(s.width).alias("width"), F.lit(r + 1).alias("row"),
                                col.cast("int").alias("bucket"))
                       for s in specs for r, col in enumerate(bucket_columns(F.col("item"), s))])
-    valid = items.where(F.col("item").isNotNull())
-    sketches = (valid.select(F.inline(cells)).groupBy("width", "row", "bucket")
-                .agg(F.count(F.lit(1)).alias("count")))
-    counts = exact_counts(valid)
+    counts = exact_counts(items)
     probe = counts.select("item", "true_count", F.inline(cells))
+    sketches = probe.groupBy("width", "row", "bucket").agg(
+        F.sum("true_count").cast("long").alias("count"))
     per_row = probe.join(F.broadcast(sketches), ["width", "row", "bucket"], "left")
     by_depth = per_row.groupBy("item", "width", "true_count").agg(
         *[F.min(F.when(F.col("row") <= d, F.coalesce("count", F.lit(0)))).alias(f"e{d}")
