@@ -22,7 +22,9 @@ def read_feed_files(spark: SparkSession, path: str, glob: str = "*.gz") -> DataF
     """(file_name, line_no, line) for every line of the gzip files under ``path``.
 
     ``glob`` filters file names; it must select gzip files, whose lines keep
-    their order because no file is split. ``file_name`` is the base name.
+    their order because no file is split. ``file_name`` is the base name;
+    offsets are kept per full path, so equal names in different folders
+    are numbered apart.
     The per-file offsets (one row per file) are computed in a first pass and
     broadcast when a count bounds them, so the lines are never shuffled.
     """
@@ -30,10 +32,11 @@ def read_feed_files(spark: SparkSession, path: str, glob: str = "*.gz") -> DataF
         raise ValueError("line numbers need unsplittable gzip files; use a glob ending in .gz")
     lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
              .text(path)
-             .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_name").alias("file_name"),
                      F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
-    firsts = materialize(lines.groupBy("file_name").agg(F.min("_id").alias("_first")))
-    return (lines.join(broadcast_if_small(firsts, MAX_BROADCAST_FILES), "file_name")
+    firsts = materialize(lines.groupBy("_path").agg(F.min("_id").alias("_first")))
+    return (lines.join(broadcast_if_small(firsts, MAX_BROADCAST_FILES), "_path")
             .select("file_name", (F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"))
 
 

@@ -55,3 +55,13 @@ def test_counts_file(spark, tmp_path):
     got = sorted(tuple(r) for r in text.read_counts(spark, str(tmp_path)).collect()
                  if r.item is not None)
     assert got == [(5, 2), (7, 1), (12, 10)]
+
+
+def test_equal_names_in_two_folders(spark, tmp_path):
+    # made-up files: the same name under two folders
+    for folder, lines in {"a": ["1", "2", "3"], "b": ["4", "5"]}.items():
+        os.makedirs(tmp_path / folder)
+        with gzip.open(tmp_path / folder / "part.gz", "wt") as fh:
+            fh.write("\n".join(lines) + "\n")
+    got = sorted((r.line, r.line_no) for r in text.read_feed_files(spark, str(tmp_path)).collect())
+    assert got == [("1", 1), ("2", 2), ("3", 3), ("4", 1), ("5", 2)]
