@@ -237,3 +237,15 @@ def test_scored_vertices_are_the_seed_component(spark, folder):
         sorted(tuple(r) for r in labelled.edges.select("src", "dst").collect())
     assert [r.rank for r in ranks.orderBy("rank").collect()] == \
         list(range(1, labelled.vertices.count() + 1))
+
+
+def test_seed_communities_on_odd_rows(spark):
+    rows = pg.seed_communities(spark, data_dir("odd")).collect()
+    by_seed = {}
+    for r in rows:
+        by_seed.setdefault(r.seed, []).append(r)
+    for members in by_seed.values():
+        size = members[0].community_size
+        assert sorted(r.rank for r in members) == list(range(1, size + 1))
+        assert len({r.id for r in members}) == size
+        assert all(r.community_size == size and 0.0 <= r.conductance <= 1.0 for r in members)
