@@ -9,8 +9,11 @@ executors of a real cluster.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/lodestar/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``, once for each application."""
+    _ship_package(spark.sparkContext.applicationId, spark)
+
+
+@lru_cache(maxsize=1)
+def _ship_package(application_id: str, spark: SparkSession) -> None:
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="lodestar-code-"), "lodestar.zip")
+    with zipfile.ZipFile(archive, "w") as target:
+        for folder, _, names in os.walk(package):
+            for name in sorted(n for n in names if n.endswith(".py")):
+                path = os.path.join(folder, name)
+                target.write(path, os.path.relpath(path, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
