@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lodestar.functions.lineage import materialize
 from lodestar.llm.corpus import ascii_lower, document_key, let
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -40,9 +41,10 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
              .withColumn("text", F.coalesce("text", F.lit("")))
              .withColumn("_key", document_key()))
     lines = F.split("text", "\n", -1)
-    shared = (keyed.select(F.explode(F.array_distinct(line_keys(lines))).alias("_line"))
-              .where("_line IS NOT NULL")
-              .groupBy("_line").count().where(F.col("count") >= min_docs).select("_line"))
+    shared = materialize(  # read from a table, a hot line's rows can be split in the join below
+        keyed.select(F.explode(F.array_distinct(line_keys(lines))).alias("_line"))
+        .where("_line IS NOT NULL")
+        .groupBy("_line").count().where(F.col("count") >= min_docs).select("_line"))
     dropped = (keyed.select("_key", F.posexplode(line_keys(lines)).alias("_at", "_line"))
                .where("_line IS NOT NULL")
                .join(shared, "_line")

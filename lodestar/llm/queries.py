@@ -12,7 +12,7 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lodestar.llm import chat, decontaminate, licenses, lines, packing, quality, tokens
+from lodestar.llm import chat, decontaminate, licenses, lines, packing, quality, substrings, suffixes, tokens
 from lodestar.llm.corpus import read
 from lodestar.session import ship_package
 
@@ -28,6 +28,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "rule", "kept")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that stand anywhere else too."""
+    left = substrings.drop_repeated_passages(read(spark, data_dir, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that stand in 13-word windows of benchmark items."""
     found = decontaminate.find_benchmark(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -36,6 +42,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(ids, 256).alias("items_sha256"), "contaminated")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that stand anywhere else too."""
+    left = suffixes.drop_repeated_bytes(read(spark, data_dir, "documents"), window=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without lines that ten or more documents share."""
     left = lines.drop_shared_lines(read(spark, data_dir, "documents"), min_docs=10)
