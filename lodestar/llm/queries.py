@@ -12,7 +12,7 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lodestar.llm import chat, decontaminate, licenses, lines, packing, quality, substrings, suffixes, tokens
+from lodestar.llm import chat, decontaminate, jaccard, licenses, lines, packing, quality, substrings, suffixes, tokens
 from lodestar.llm.corpus import read
 from lodestar.session import ship_package
 
@@ -42,6 +42,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(ids, 256).alias("items_sha256"), "contaminated")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share nine tenths of their three-word shingles, through any chain of links."""
+    joined = jaccard.join_similar(read(spark, data_dir, "documents").select("doc_id", "text"), n=3, percent=90)
+    return joined.select("doc_id", "n_shingles", "component_id")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that stand anywhere else too."""
     left = suffixes.drop_repeated_bytes(read(spark, data_dir, "documents"), window=400)

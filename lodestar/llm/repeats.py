@@ -10,6 +10,7 @@ meets in one shard, where a text index finds the repeated windows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -53,6 +54,10 @@ class Windows:
         words = data.split()
         return lambda start, end: b" ".join(words[start:end])
 
+    def count(self, content: bytes) -> int:
+        """How many units a run that ``cut`` gave has."""
+        return len(content) if self.unit == "bytes" else content.count(b" ") + 1
+
 
 def _route(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, ...]:
     """Runs of windows with one route: text, first window, how many windows, route, whether it may repeat itself.
@@ -65,8 +70,9 @@ def _route(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.int64),) * 5
     grams, width = prints, 1
     while width < windows.gram:
-        grams = mix(grams[:-width] * np.uint64(0x9E3779B97F4A7C15) + grams[width:])
+        grams = grams[:-width] * np.uint64(pow(0x9E3779B97F4A7C15, width, 2**64)) + grams[width:]
         width *= 2
+    grams = mix(grams)
     low = np.uint64(2**32 - 1)
     placed = grams & ~low | np.arange(len(grams), dtype=np.uint64)  # the first of equal ones is the smallest
     padded = np.concatenate([placed, np.full(-len(grams) % inner, ~np.uint64(0))]).reshape(-1, inner)
@@ -142,15 +148,19 @@ def _runs_covered(starts: np.ndarray, length: int) -> list[dict]:
 def _search_shards(segments: DataFrame, windows: Windows, search: Search, shard_bytes: int) -> DataFrame:
     """For each distinct segment the runs of its units that stand elsewhere too.
 
-    Rows arrive ordered by route; whole routes are gathered into an index of about ``shard_bytes``.
+    Rows arrive ordered by route; whole routes are gathered into an index of
+    about ``shard_bytes``. A segment that is there more than once and is alone
+    in its route is repeated from end to end, so it has nothing to be searched for.
     """
     kind = pa.schema([("seen", pa.int64()), ("repeated", _SPANS)])
 
     def answer(rows: list[tuple]) -> pa.RecordBatch:
-        plain = [r for r in rows if not r[2]]
+        routes = Counter(r[0] for r in rows)
+        copies = [r for r in rows if r[4] > 1 and (r[2] or routes[r[0]] == 1)]
+        plain = [r for r in rows if not r[2] and (r[4] == 1 or routes[r[0]] > 1)]
         found = search([r[3] for r in plain], np.array([r[4] > 1 for r in plain], bool)) if plain else []
         spans = [(r[1], _runs_covered(s, windows.length)) for r, s in zip(plain, found)]
-        spans += [(r[1], [{"start": 0, "end": windows.length}]) for r in rows if r[2] and r[4] > 1]
+        spans += [(r[1], [{"start": 0, "end": windows.length if r[2] else windows.count(r[3])}]) for r in copies]
         spans = [s for s in spans if s[1]]
         return pa.RecordBatch.from_arrays([pa.array([s[0] for s in spans], pa.int64()),
                                            pa.array([s[1] for s in spans], _SPANS)], schema=kind)
@@ -170,7 +180,7 @@ def _search_shards(segments: DataFrame, windows: Windows, search: Search, shard_
     return segments.mapInArrow(run, "seen bigint, repeated array<struct<start:int,end:int>>")
 
 
-def repeated_runs(docs: DataFrame, windows: Windows, search: Search, crowd: int = 5_000,
+def repeated_runs(docs: DataFrame, windows: Windows, search: Search, crowd: int = 20_000,
                   shard_bytes: int = 3_000_000) -> DataFrame:
     """Runs of units of each document that are covered by windows which also start elsewhere.
 
