@@ -3,9 +3,9 @@
 This is the algorithm of Kiveris et al. (2014): O(log^2 n) rounds of keyed
 aggregations and joins, with each round's edge table checkpointed. A hub
 vertex is handled by partial aggregation (its minimum neighbour) plus a keyed
-join, never by collecting its neighbourhood. Convergence is declared only
-after an exact check that every input edge joins two vertices of the same
-label: every label is a vertex of the labelled vertex's component and the
+join, never by collecting its neighbourhood. Rounds end when the
+edges stay as they are; the result is returned only after an exact check that
+every input edge joins two vertices of the same label: every label is a vertex of the labelled vertex's component and the
 component minimum labels itself, so a consistent labelling is the answer.
 """
 
@@ -62,16 +62,16 @@ def connected_components(graph: Graph, max_rounds: int = 200) -> DataFrame:
     original = materialize(graph.edges.select("src", "dst"))
     edges = original
     for round_no in range(1, max_rounds + 1):
-        edges = materialize(small_star(large_star(edges)))
-        labels = materialize(_labels(graph.vertices, edges))
-        ends = (original.join(labels.select(F.col("id").alias("src"),
-                                            F.col("component").alias("c1")), "src")
-                .join(labels.select(F.col("id").alias("dst"),
-                                    F.col("component").alias("c2")), "dst"))
-        if ends.where(F.col("c1") != F.col("c2")).isEmpty():
-            log.info("components converged after %d rounds", round_no)
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before, edges = edges, materialize(small_star(large_star(edges)))
+        if edges.exceptAll(before).isEmpty() and before.exceptAll(edges).isEmpty():
+            break
+    labels = materialize(_labels(graph.vertices, edges))
+    ends = (original.join(labels.select(F.col("id").alias("src"), F.col("component").alias("c1")), "src")
+            .join(labels.select(F.col("id").alias("dst"), F.col("component").alias("c2")), "dst"))
+    if not ends.where(F.col("c1") != F.col("c2")).isEmpty():
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    log.info("components converged after %d rounds", round_no)
+    return labels
 
 
 def component_sizes(graph: Graph, labels: DataFrame) -> DataFrame:
