@@ -2,7 +2,7 @@
 
 Two sets that are alike differ in few elements. Cut into one part more than
 that number by hash, they have at least one part in common, so documents are
-compared only where they share a part. The documents of such a block are
+compared only in blocks that shared parts connect. The documents of a block are
 points: their n-grams are hashed into groups, and the group counts are indexed
 in an R-tree. The sum of the smaller counts bounds the overlap of two sets, and
 pairs that pass the bound are verified on the sets.
@@ -26,6 +26,7 @@ from lodestar.session import ship_package
 
 _GROUPS = 32  # coordinates of a point
 _FAN = 16  # entries of a tree node
+_TOPS = np.unique(np.floor(np.sqrt(2.0) ** np.arange(80))).astype(np.int64)  # of size classes
 _KEY = pa.struct([("id", pa.int64()), ("print", pa.int64())])
 
 
@@ -68,18 +69,20 @@ class Likeness:
         differences that two alike sets of the class can have by some that may
         be empty, see ``part_prints``.
         """
-        own = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-        last = np.ceil(np.log2(np.maximum(100 * sizes // self.percent, 1))).astype(np.int64)
+        own, last = np.searchsorted(_TOPS, sizes), np.searchsorted(_TOPS, 100 * sizes // self.percent)
         for step in range(int((last - own).max(initial=0)) + 1):
             chosen = np.flatnonzero((own + step <= last) & (sizes > 0))
             kind = own[chosen] + step
-            differences = 2 * 2**kind * (100 - self.percent) // (100 + self.percent)
+            differences = self.differences(kind)
             some = differences > 0  # else only equal sets are alike
             yield chosen[some], kind[some], differences[some] + 1 + self.spare(differences[some])
 
+    def differences(self, kind: np.ndarray) -> np.ndarray:
+        return 2 * _TOPS[kind] * (100 - self.percent) // (100 + self.percent)
+
     @staticmethod
     def spare(differences: np.ndarray) -> np.ndarray:
-        return 2 + differences // 8
+        return 1 + differences // 8
 
 
 def set_prints(prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -109,8 +112,7 @@ def part_prints(prints: np.ndarray, bounds: np.ndarray, like: Likeness) -> tuple
         np.add.at(total, part, mix(element))
         owner = np.repeat(np.arange(len(chosen)), parts)
         empty = np.bincount(part, minlength=len(total)) == 0
-        spare = parts - 1 - 2 * 2**kind * (100 - like.percent) // (100 + like.percent)
-        many = np.bincount(owner[empty], minlength=len(chosen)) > spare
+        many = np.bincount(owner[empty], minlength=len(chosen)) > like.spare(like.differences(kind))
         keep = ~empty | many[owner]
         number = np.arange(len(total)) - first[owner]
         label = mix((kind[owner] * 2**32 + number).astype(np.uint64))
@@ -198,43 +200,25 @@ def _parts(docs: DataFrame, like: Likeness) -> DataFrame:
     return docs.mapInArrow(run, "part bigint, set bigint")
 
 
-def _blocks(parts: DataFrame) -> DataFrame:
-    """Blocks of two or more sets that share a part: block, set, how many it has.
-
-    A block is named by its members, so that sets that share many parts make one block.
-    """
-    kind = pa.schema([("block", pa.int64()), ("set", pa.int64()), ("n", pa.int64())])
-
-    def blocks(part: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
-        new = np.ones(len(part), bool)
-        new[1:] = (part[1:] != part[:-1]) | (sets[1:] != sets[:-1])
-        part, sets = part[new], sets[new]
-        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        sizes = np.diff(np.append(first, len(part)))
-        names = mix(np.add.reduceat(mix(sets.view(np.uint64)), first) + sizes.astype(np.uint64)).view(np.int64)
-        many = np.repeat(sizes > 1, sizes)
-        return pa.RecordBatch.from_arrays([pa.array(np.repeat(names, sizes)[many]), pa.array(sets[many]),
-                                           pa.array(np.repeat(sizes, sizes)[many])], schema=kind)
+def _shared_parts(parts: DataFrame) -> DataFrame:
+    """Edges (src, dst) from the smallest set that has a part to every other set that has it."""
+    kind = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        part, first = None, None  # the last ones of the batch before
         for batch in batches:
-            part, sets = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "set"))
-            if not len(part):
+            parts, sets = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "set"))
+            if not len(parts):
                 continue
-            cut = np.searchsorted(part, part[-1])  # the last part may go on in the next batch
-            held.append((part[:cut], sets[:cut]))
-            if cut:
-                columns = [np.concatenate(c) for c in zip(*held)]
-                yield blocks(*columns)
-                held = []
-            held.append((part[cut:], sets[cut:]))
-        columns = [np.concatenate(c) for c in zip(*held)]
-        if len(columns[0]):
-            yield blocks(*columns)
+            new = np.append(parts[0] != part, parts[1:] != parts[:-1])
+            start = np.maximum.accumulate(np.where(new, np.arange(len(parts)), -1))
+            least = np.where(start >= 0, sets[start], first if first is not None else 0)
+            part, first = parts[-1], least[-1]
+            edges = np.unique(np.stack([least, sets])[:, least != sets], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], schema=kind)
 
     return (parts.repartition("part").sortWithinPartitions("part", "set")
-            .mapInArrow(run, "block bigint, set bigint, n bigint").distinct())
+            .mapInArrow(run, "src bigint, dst bigint").distinct())
 
 
 def _links(members: DataFrame, like: Likeness) -> DataFrame:
@@ -264,6 +248,26 @@ def _links(members: DataFrame, like: Likeness) -> DataFrame:
     return members.mapInArrow(run, "a bigint, b bigint")
 
 
+def _components(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    return connected_components(Graph(ends, edges))
+
+
+def _linked_sets(blocks: DataFrame, texts: DataFrame, like: Likeness, crowd: int) -> DataFrame:
+    """Edges (src, dst) that connect all sets which links within a block (id, component) connect.
+
+    A block of more than ``crowd`` sets is compared as pairs of smaller blocks.
+    """
+    sizes = blocks.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("_n"))
+    own = F.pmod(F.xxhash64("set"), F.col("_n"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),
+                        lambda k: F.struct(F.least(own, k).alias("x"), F.greatest(own, k).alias("y")))
+    members = (blocks.join(sizes, "component").select(F.col("component").alias("block"), F.col("id").alias("set"), "_n")
+               .select("block", "set", F.explode(pairs).alias("_pair")).select("block", "set", "_pair.*")
+               .join(texts, "set").repartition("block", "x", "y").sortWithinPartitions("block", "x", "y", "set"))
+    return materialize(simple_edges(_links(members, like), "a", "b"))
+
+
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, crowd: int = 4_000) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``component_id``, in place of columns of those names.
 
@@ -287,19 +291,12 @@ def _joined(docs: DataFrame, n: int, percent: int, crowd: int) -> DataFrame:
     docs = docs.drop("n_shingles", "component_id").withColumn("_key", document_key())
     texts = docs.select("_key", "text").where(F.octet_length("text") > 0)
     profiles = materialize(_profiles(texts, like))
-    blocks = materialize(_blocks(_parts(texts, like)))
+    blocks = _components(materialize(_shared_parts(_parts(texts, like))))
 
-    one_each = (profiles.join(blocks.select("set").distinct(), "set").groupBy("set").agg(F.min("_key").alias("_key")))
+    one_each = (profiles.join(blocks.select(F.col("id").alias("set")), "set")
+                .groupBy("set").agg(F.min("_key").alias("_key")))
     shared = texts.join(one_each, "_key").dropDuplicates(["set"]).select("set", "text")
-    n_parts = F.ceil(F.col("n") / crowd).cast("int")
-    own = F.pmod(F.xxhash64("set"), n_parts)
-    pairs = F.transform(F.sequence(F.lit(0), n_parts - 1),
-                        lambda k: F.struct(F.least(own, k).alias("x"), F.greatest(own, k).alias("y")))
-    members = (blocks.select("block", "set", F.explode(pairs).alias("_pair")).select("block", "set", "_pair.*")
-               .join(shared, "set").repartition("block", "x", "y").sortWithinPartitions("block", "x", "y", "set"))
-    edges = materialize(simple_edges(_links(members, like), "a", "b"))
-    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    classes = connected_components(Graph(ends, edges)).withColumnRenamed("id", "set")
+    classes = _components(_linked_sets(blocks, shared, like, crowd)).withColumnRenamed("id", "set")
 
     labelled = (profiles.join(classes, "set", "left")
                 .withColumn("_class", F.coalesce("component", "set")))
