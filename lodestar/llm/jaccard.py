@@ -26,6 +26,7 @@ from lodestar.session import ship_package
 
 _GROUPS = 32  # coordinates of a point
 _FAN = 16  # entries of a tree node
+_FEW = 12  # sets with a part in common that are taken pair by pair
 _TOPS = np.unique(np.floor(np.sqrt(2.0) ** np.arange(80))).astype(np.int64)  # of size classes
 _KEY = pa.struct([("id", pa.int64()), ("print", pa.int64())])
 
@@ -82,7 +83,8 @@ class Likeness:
 
     @staticmethod
     def spare(differences: np.ndarray) -> np.ndarray:
-        return 1 + differences // 8
+        """Parts beyond the differences and one more, so that alike sets have at least two and some empty ones in common."""
+        return 2 + differences // 8
 
 
 def set_prints(prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -95,8 +97,8 @@ def set_prints(prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def part_prints(prints: np.ndarray, bounds: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
     """(set, fingerprint of one of its parts) for all parts in which alike sets may agree.
 
-    Two alike sets agree on more parts than are spared for empty ones, so
-    empty parts matter only to sets that have more of them than that.
+    Two alike sets agree on more parts than are spared, so they have two with
+    elements in common, and empty ones matter only to sets that have as many as are spared.
     """
     sizes, owners, found = np.diff(bounds), [], []
     for chosen, kind, parts in like.classes(sizes):
@@ -112,7 +114,7 @@ def part_prints(prints: np.ndarray, bounds: np.ndarray, like: Likeness) -> tuple
         np.add.at(total, part, mix(element))
         owner = np.repeat(np.arange(len(chosen)), parts)
         empty = np.bincount(part, minlength=len(total)) == 0
-        many = np.bincount(owner[empty], minlength=len(chosen)) > like.spare(like.differences(kind))
+        many = np.bincount(owner[empty], minlength=len(chosen)) >= like.spare(like.differences(kind))
         keep = ~empty | many[owner]
         number = np.arange(len(total)) - first[owner]
         label = mix((kind[owner] * 2**32 + number).astype(np.uint64))
@@ -201,24 +203,43 @@ def _parts(docs: DataFrame, like: Likeness) -> DataFrame:
 
 
 def _shared_parts(parts: DataFrame) -> DataFrame:
-    """Edges (src, dst) from the smallest set that has a part to every other set that has it."""
-    kind = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
+    """Edges (src, dst) that connect all alike sets; sets that have only one part in common mostly stay apart.
+
+    Alike sets have two parts in common. Where few sets have a part, each pair
+    of them gets one vote, and where many do, the smallest gets two votes with
+    every other; two votes make an edge.
+    """
+    kind = pa.schema([("src", pa.int64()), ("dst", pa.int64()), ("votes", pa.int32())])
+
+    def votes(part: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+        new = np.append(True, (part[1:] != part[:-1]) | (sets[1:] != sets[:-1]))
+        part, sets = part[new], sets[new]
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        sizes = np.diff(np.append(first, len(part)))
+        least, many = np.repeat(sets[first], sizes), np.repeat(sizes > _FEW, sizes)
+        star = many & (least != sets)
+        found = [(least[star], sets[star], np.full(star.sum(), 2))]
+        for k in range(1, _FEW):
+            pair = np.flatnonzero((part[k:] == part[:-k]) & ~many[k:])
+            found.append((sets[pair], sets[pair + k], np.ones(len(pair), np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t.type) for c, t in zip(zip(*found), kind)],
+                                          schema=kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first = None, None  # the last ones of the batch before
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            parts, sets = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "set"))
-            if not len(parts):
-                continue
-            new = np.append(parts[0] != part, parts[1:] != parts[:-1])
-            start = np.maximum.accumulate(np.where(new, np.arange(len(parts)), -1))
-            least = np.where(start >= 0, sets[start], first if first is not None else 0)
-            part, first = parts[-1], least[-1]
-            edges = np.unique(np.stack([least, sets])[:, least != sets], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], schema=kind)
+            part, sets = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "set"))
+            cut = np.searchsorted(part, part[-1]) if len(part) else 0  # the last part may go on in the next batch
+            if cut:
+                yield votes(*[np.concatenate(c) for c in zip(*held, (part[:cut], sets[:cut]))])
+                held = []
+            held.append((part[cut:], sets[cut:]))
+        if held and sum(len(part) for part, _ in held):
+            yield votes(*[np.concatenate(c) for c in zip(*held)])
 
     return (parts.repartition("part").sortWithinPartitions("part", "set")
-            .mapInArrow(run, "src bigint, dst bigint").distinct())
+            .mapInArrow(run, "src bigint, dst bigint, votes int")
+            .groupBy("src", "dst").agg(F.sum("votes").alias("votes")).where("votes > 1").select("src", "dst"))
 
 
 def _links(members: DataFrame, like: Likeness) -> DataFrame:
