@@ -15,23 +15,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from lodestar.llm.pretokens import PATTERN, check_vocabulary, stands_alone
+from lodestar.llm.pretokens import PATTERN, byte_symbols, check_vocabulary, stands_alone
 from lodestar.session import ship_package
 
 _MOST_PIECES = 1_000_000
 
 
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves, all other bytes for the
-    characters from U+0100 on, in order.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
-
-
 class TokenCounter:
     """Counts tokens of texts under the vocabulary of a ``tokenizers`` JSON file."""
 
