@@ -17,40 +17,32 @@ from the seed with tiny scores are resolved as well as the large ones.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, functions as F
 
 from lodestar.functions.lineage import materialize, materialize_partitioned
 from lodestar.operators.graph import Graph, edge_ends, vertex_degrees
 
-log = logging.getLogger(__name__)
-
 
 @dataclass
 class SolveResult:
     scores: DataFrame   # (seed, id, score)
     iterations: int
-    converged: bool
 
 
-def chebyshev_coefficients(lo: float, hi: float, n: int) -> list[tuple[float, float]]:
-    """(alpha_i, beta_i) of Chebyshev iteration for a spectrum in [lo, hi]."""
+def chebyshev_coefficients(lo: float, hi: float) -> Iterator[tuple[float, float]]:
+    """(alpha_i, beta_i) of Chebyshev iteration for a spectrum in [lo, hi], without end."""
     d, c = (hi + lo) / 2.0, (hi - lo) / 2.0
-    out: list[tuple[float, float]] = []
-    alpha = 0.0
-    for i in range(1, n + 1):
-        if i == 1:
-            beta, alpha = 0.0, 1.0 / d
-        elif i == 2:
-            beta = 0.5 * (c * alpha) ** 2
-            alpha = 1.0 / (d - beta / alpha)
-        else:
-            beta = (c * alpha / 2.0) ** 2
-            alpha = 1.0 / (d - beta / alpha)
-        out.append((alpha, beta))
-    return out
+    alpha = 1.0 / d
+    yield alpha, 0.0
+    beta = 0.5 * (c * alpha) ** 2
+    while True:
+        alpha = 1.0 / (d - beta / alpha)
+        yield alpha, beta
+        beta = (c * alpha / 2.0) ** 2
 
 
 def fan_out_table(arcs: DataFrame, restart: DataFrame,
@@ -121,36 +113,40 @@ def _round(state: DataFrame, fan_out: DataFrame, salts: DataFrame | None, c: flo
 
 def solve_restart_system(arcs: DataFrame, restart: DataFrame, c: float,
                          spectrum: tuple[float, float], rtol: float = 1e-10,
-                         max_iter: int = 500, rounds_per_job: int = 8) -> SolveResult:
+                         patience: int = 5, rounds_per_job: int = 8) -> SolveResult:
     """Solve ``x = b + c W x`` for every seed.
 
     ``arcs``: (src, dst, weight); ``restart``: (seed, id, b). Rows only appear
     for vertices the mass has reached, so each seed's work stays inside its
     component. ``rounds_per_job`` rounds are planned together and then
     materialized as a reliable checkpoint, where convergence is tested: every
-    row's residual must be within ``rtol`` of its value.
+    row's residual must be within ``rtol`` of its value. There is no limit on
+    rounds, since mass moves one arc a round; when for ``patience`` jobs in a row
+    no new vertex is reached and neither the residuals nor the number of
+    unresolved rows shrink, the solve fails rather than return a part of the result.
     """
     lo, hi = spectrum
-    coefs = chebyshev_coefficients(lo, hi, max_iter)
+    coefficients = chebyshev_coefficients(lo, hi)
     fan_out, salts = fan_out_table(arcs, restart)
     state = materialize(restart.groupBy("seed", "id").agg(F.sum("b").cast("double").alias("b"))
                         .select("seed", "id", "b", F.lit(0.0).alias("x"), F.lit(0.0).alias("p"),
                                 F.lit(1.0).alias("r")))
-    converged = False
-    it = 0
-    while it < max_iter:
-        for _ in range(min(rounds_per_job, max_iter - it)):
-            alpha, beta = coefs[it]
+    best, stalled, it = (0, float("inf"), float("inf")), 0, 0
+    while True:
+        for alpha, beta in islice(coefficients, rounds_per_job):
             state = _round(state, fan_out, salts, c, alpha, beta)
             it += 1
         state = materialize(state)
-        unresolved = state.agg(F.count_if(F.abs("r") > F.lit(rtol) * F.abs("x"))).first()[0]
+        rows, unresolved, residual = state.agg(
+            F.count(F.lit(1)), F.count_if(F.abs("r") > F.lit(rtol) * F.abs("x")),
+            F.coalesce(F.max(F.abs("r")), F.lit(0.0))).first()
         if unresolved == 0:
-            converged = True
-            break
-    if not converged:
-        log.warning("restart system did not converge in %d iterations", it)
-    return SolveResult(state.select("seed", "id", F.col("x").alias("score")), it, converged)
+            return SolveResult(state.select("seed", "id", F.col("x").alias("score")), it)
+        better = rows > best[0] or unresolved < best[1] or residual < best[2]
+        stalled = 0 if better else stalled + 1
+        if stalled >= patience:
+            raise RuntimeError(f"the restart system stopped converging after {it} rounds with {unresolved} open rows")
+        best = max(rows, best[0]), min(unresolved, best[1]), min(residual, best[2])
 
 
 def random_walk_arcs(graph: Graph) -> DataFrame:
@@ -163,7 +159,7 @@ def random_walk_arcs(graph: Graph) -> DataFrame:
 
 
 def personalized_pagerank(graph: Graph, seeds: DataFrame, damping: float = 0.85,
-                          rtol: float = 1e-10, max_iter: int = 500) -> SolveResult:
+                          rtol: float = 1e-10) -> SolveResult:
     """Scores of ``p = (1-d) e_seed + d A D^-1 p`` for each seed in ``seeds(seed)``.
 
     Scores of a seed sum to 1 over its component; an edgeless seed scores 1
@@ -173,10 +169,10 @@ def personalized_pagerank(graph: Graph, seeds: DataFrame, damping: float = 0.85,
         graph.vertices.select(F.col("id").alias("seed")), "seed", "left_semi")
     restart = known.select("seed", F.col("seed").alias("id"), F.lit(1.0 - damping).alias("b"))
     solved = solve_restart_system(random_walk_arcs(graph), restart, damping,
-                                  (1.0 - damping, 1.0 + damping), rtol, max_iter)
+                                  (1.0 - damping, 1.0 + damping), rtol)
     # Normalize per seed: an edgeless seed keeps its restart mass only, and the
     # sum of a converged solution is 1 up to rounding.
     totals = solved.scores.groupBy("seed").agg(F.sum("score").alias("_total"))
     scores = (solved.scores.join(totals, "seed")
               .select("seed", "id", (F.col("score") / F.col("_total")).alias("score")))
-    return SolveResult(scores, solved.iterations, solved.converged)
+    return SolveResult(scores, solved.iterations)

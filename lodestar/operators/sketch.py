@@ -18,6 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lodestar.functions.lineage import materialize
+
 # Hash rows of the default sketch, as (a, b) pairs for rows 1..5.
 DEFAULT_HASHES = ((3, 1561), (17, 277), (38, 394), (61, 13), (78, 246))
 DEFAULT_MODULUS = 123457
@@ -67,6 +69,12 @@ def sketch_build(items: DataFrame, spec: SketchSpec = DEFAULT_SPEC) -> DataFrame
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def sketch_from_counts(counts: DataFrame, spec: SketchSpec = DEFAULT_SPEC) -> DataFrame:
+    """The sketch of a feed from its (item, true_count) table, without reading the feed again."""
+    return (_cells(counts, spec, ["true_count"]).groupBy("row", "bucket")
+            .agg(F.sum("true_count").alias("count")))
+
+
 def sketch_merge(*sketches: DataFrame) -> DataFrame:
     """Cell-wise sum of sketches of the same spec."""
     merged = sketches[0].select("row", "bucket", "count")
@@ -116,13 +124,13 @@ def sketch_error(estimates: DataFrame, counts: DataFrame) -> DataFrame:
 
 def item_errors(items: DataFrame, spec: SketchSpec = DEFAULT_SPEC,
                 sketch: DataFrame | None = None) -> DataFrame:
-    """Exact counts, estimates and relative errors in one plan.
+    """Exact counts, estimates and relative errors of every item.
 
-    The estimate is probed on the exact-count table, which is already grouped
-    by item, so the minimum over the five cells reuses that partitioning.
+    The counts are stored first: the sketch is built from them and probed on
+    them, so the feed is read once however often the result is used.
     """
-    counts = exact_counts(items)
-    sk = sketch if sketch is not None else sketch_build(items, spec)
+    counts = materialize(exact_counts(items))
+    sk = sketch if sketch is not None else sketch_from_counts(counts, spec)
     est = sketch_estimate(sk, counts, spec)
     return est.select("item", "true_count", "estimate",
                       F.try_divide((F.col("estimate") - F.col("true_count")).cast("double"),

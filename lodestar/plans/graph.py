@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -15,8 +14,6 @@ from lodestar.operators import sweep
 from lodestar.session import scratch_folder
 from lodestar.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 EPSILON = 0.1
 CELEBRITY_SEEDS = tuple(range(1, 9))
 
@@ -204,9 +201,6 @@ def _ranked(spark: SparkSession, data_dir: str, seed: int):
     graph = friendship_graph(spark, data_dir)
     graph = g.Graph(materialize(graph.vertices), materialize(graph.edges))
     solved = _seed_scores(spark, graph, seed)
-    if not solved.converged:
-        log.warning("PageRank from %d stopped after %d iterations without converging",
-                    seed, solved.iterations)
     scores = materialize(solved.scores.select("id", "score"))
     ids = scores.select("id")
     comp = g.Graph(ids, materialize(graph.edges.join(ids.withColumnRenamed("id", "src"),
@@ -232,9 +226,6 @@ def seed_communities(spark: SparkSession, data_dir: str,
     graph = g.Graph(materialize(graph.vertices), materialize(graph.edges))
     seed_df = spark.createDataFrame([(int(s),) for s in seeds], "seed BIGINT")
     solved = pr.personalized_pagerank(graph, seed_df)
-    if not solved.converged:
-        log.warning("PageRank from %d seeds stopped after %d iterations without converging",
-                    len(seeds), solved.iterations)
     return sweep.seed_communities(graph, materialize(solved.scores))
 
 
@@ -257,9 +248,6 @@ def seed_community_sweep_job(spark: SparkSession, data_dir: str, seed: int = 1,
     comp = g.Graph(spark.read.parquet(f"{out}/seed_vertices"),
                    spark.read.parquet(f"{out}/seed_edges"))
     solved = _seed_scores(spark, comp, seed)
-    if not solved.converged:
-        log.warning("PageRank from %d stopped after %d iterations without converging",
-                    seed, solved.iterations)
     solved.scores.select("id", "score").write.mode("overwrite").parquet(f"{out}/scores")
     ranks = materialize(sweep.rank_by_score(spark.read.parquet(f"{out}/scores")))
     sweep.ranked_adjacency(comp, ranks).write.mode("overwrite").parquet(f"{out}/ranked_adjacency")

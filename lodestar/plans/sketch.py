@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lodestar.functions.lineage import materialize
 from lodestar.operators import regression as reg
 from lodestar.operators import sketch as sk
 from lodestar.session import scratch_folder
@@ -156,7 +157,8 @@ def sketch_merge(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF)
 
 
 def stream_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sk.stream_total(sketch_build(spark, data_dir))
+    """One row: n_items, the number of valid items, which every row of a sketch sums to."""
+    return feed_items(spark, data_dir).agg(F.count("item").alias("n_items"))
 
 
 def sketch_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +208,8 @@ def error_points(errors: DataFrame, threshold: int = HEAVY_THRESHOLD) -> DataFra
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return error_points(item_errors(spark, data_dir))
+    """The points of the error model, stored because a fit reads them several times."""
+    return materialize(error_points(item_errors(spark, data_dir)))
 
 
 def error_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ from lodestar.streaming.upsert import read_latest, upsert_into
 SKETCH_SCHEMA = "row INT, bucket INT, count BIGINT"
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Feed lines read as a stream, ``files_per_batch`` files per micro-batch, oldest first."""
+def feed_stream(spark: SparkSession, source: str, batch_bytes: int = 16 << 30) -> DataFrame:
+    """Feed lines read as a stream, many files to a micro-batch, oldest first."""
     return (spark.readStream.schema(STREAM_LINES)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .option("latestFirst", "false")
             .parquet(source))
 
@@ -36,14 +36,14 @@ def sketch_stream(items: DataFrame, spec: sk.SketchSpec = sk.DEFAULT_SPEC) -> Da
 
 def run_sketch_stream(spark: SparkSession, source: str, out_dir: str,
                       spec: sk.SketchSpec = sk.DEFAULT_SPEC,
-                      files_per_batch: int = 1) -> DataFrame:
+                      batch_bytes: int = 16 << 30) -> DataFrame:
     """Ingest every file now available at ``source`` and return the sketch table.
 
     Writes ``out_dir/sketch`` (upserted snapshots), ``out_dir/quarantine``
     (invalid lines with file name and line number) and the two checkpoints
     under ``out_dir/_checkpoints``. Running it again resumes where it stopped.
     """
-    parsed = feed.with_items(feed_stream(spark, source, files_per_batch))
+    parsed = feed.with_items(feed_stream(spark, source, batch_bytes))
     quarantine = (parsed.where(F.col("item").isNull()).select("file_name", "line_no", "line")
                   .writeStream.format("parquet")
                   .option("path", f"{out_dir}/quarantine")

@@ -62,7 +62,6 @@ def test_pagerank_and_sweep_hand_sized(spark):
     comp = cc.seed_component(graph, labels, 1)
     seeds = spark.createDataFrame([(1,)], "seed BIGINT")
     solved = pr.personalized_pagerank(comp, seeds)
-    assert solved.converged
     ranks = sweep.rank_by_score(solved.scores.select("id", "score"))
     rows = sweep.conductance_sweep(comp, ranks).orderBy("rank").collect()
     expected = [(1, 1, 0.277742, 3, 3, 1.0), (2, 3, 0.193331, 7, 5, 0.714286),
@@ -249,3 +248,27 @@ def test_seed_communities_on_odd_rows(spark):
         assert sorted(r.rank for r in members) == list(range(1, size + 1))
         assert len({r.id for r in members}) == size
         assert all(r.community_size == size and 0.0 <= r.conductance <= 1.0 for r in members)
+
+
+def test_pagerank_reaches_the_end_of_a_long_path(spark):
+    """Mass moves one arc a round; all vertices get a row however many rounds that takes."""
+    n = 60
+    graph = g.simple_graph(arcs_of(spark, [(i, i + 1) for i in range(n - 1)]))
+    scores = {r.id: r.score for r in pr.personalized_pagerank(
+        graph, spark.createDataFrame([(0,)], "seed BIGINT")).scores.collect()}
+    degree = [1] + [2] * (n - 2) + [1]
+    system = np.eye(n)
+    for i in range(n - 1):
+        system[i, i + 1] -= 0.85 / degree[i + 1]
+        system[i + 1, i] -= 0.85 / degree[i]
+    expected = np.linalg.solve(system, [0.15] + [0.0] * (n - 1))
+    assert sorted(scores) == list(range(n))
+    assert [scores[i] for i in range(n)] == pytest.approx(list(expected), rel=1e-6)
+
+
+def test_pagerank_never_returns_a_part(spark):
+    """A spectrum that does not fit makes the solve diverge, which must be an error."""
+    graph = g.simple_graph(arcs_of(spark, [(1, 2), (2, 3), (3, 1)]))
+    restart = spark.createDataFrame([(1, 1, 0.15)], "seed BIGINT, id BIGINT, b DOUBLE")
+    with pytest.raises(RuntimeError):
+        pr.solve_restart_system(pr.random_walk_arcs(graph), restart, 0.85, (0.01, 0.02), patience=2)

@@ -56,3 +56,17 @@ def test_arm_stats_stream_restart(spark, tmp_path):
     assert_matches_sql(final, folder, pb.PLAYED_ARM_STATS_SQL)
     batch = bd.arm_stats(pulls.rewarded_pulls(read_table(spark, folder, "pull_log")))
     assert sorted(final.collect()) == sorted(batch.collect())
+
+
+def test_arm_stats_stream_keeps_late_pulls(spark, tmp_path):
+    """Several unsorted files, the newest first, with repeats in different files and a restart."""
+    folder = data_dir("sf0.001")
+    log = read_table(spark, folder, "pull_log")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    recent = log.selectExpr("percentile_approx(unix_micros(logged_at), 0.7) AS t").first().t
+    log.where(F.unix_micros("logged_at") >= recent).coalesce(1).write.parquet(f"{landing}/part-0")
+    log.where("event_id % 3 = 0").repartition(2).write.parquet(f"{landing}/part-1")
+    sa.run_arm_stats_stream(spark, f"{landing}/*", out, batch_bytes=1)
+    log.repartition(3).write.parquet(f"{landing}/part-2")
+    final = sa.run_arm_stats_stream(spark, f"{landing}/*", out)
+    assert_matches_sql(final, folder, pb.PLAYED_ARM_STATS_SQL)
