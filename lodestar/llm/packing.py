@@ -10,22 +10,20 @@ from __future__ import annotations
 
 import json
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lodestar.functions.lineage import materialize
-from lodestar.llm.pretokens import PATTERN, byte_symbols, check_vocabulary, stands_alone
+from lodestar.llm.pretokens import PATTERN, byte_symbols, check_vocabulary
 from lodestar.session import ship_package
 
-_MOST_PIECES = 1_000_000
-
 
 class Slots(NamedTuple):
     """``n`` pieces of one length, from a rank on, take a sequence each, all at the same offset."""
@@ -80,7 +78,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Slots]:
 
 
 class TokenIds:
-    """Token ids of texts as little-endian unsigned 32-bit bytes."""
+    """Token ids of texts as unsigned 32-bit bytes (little-endian, as on all common machines)."""
 
     def __init__(self, spec: str):
         loaded = json.loads(spec)
@@ -95,30 +93,14 @@ class TokenIds:
         self.encoding = tiktoken.Encoding(
             "vocabulary", pat_str=PATTERN.pattern, special_tokens=added,
             mergeable_ranks={bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added})
-        self.after_space: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes() for text in texts]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, put together from the pieces between single spaces where they stand alone."""
-        if len(self.after_space) > _MOST_PIECES:
-            self.after_space.clear()
-        known = self.after_space
-        cut = [text.split(" ") for text in texts]
-        new = list({piece for _, *rest in cut for piece in rest if piece not in known})
-        alone = [piece for piece in new if stands_alone(piece)]
-        known.update(dict.fromkeys(new))
-        known.update(zip(alone, self._encode([" " + piece for piece in alone])))
-        firsts = self._encode([first for first, *_ in cut])
-        result = []
-        for text, first, (start, *rest) in zip(texts, firsts, cut):
-            parts = [known[piece] for piece in rest]
-            if None in parts or rest and (not start or start[-1].isspace()):
-                result += self._encode([text])
-            else:
-                result.append(first + b"".join(parts))
-        return result
+        self.added = tuple(added)
+
+    def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            ids = self.encoding.encode(text, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -142,15 +124,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     ship_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     @F.arrow_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        encoder, rows = _token_ids(spec.value), []
-        for first in range(0, len(texts), 500):
-            part = [t.as_py() or "" for t in texts[first:first + 500]]
-            rows += [_cut(ids + end, capacity) for ids in encoder.encode(part)]
-        return pa.array(rows, _PIECES)
+        encoder = _token_ids(spec.value)
+        return pa.array([_cut(encoder.encode(t.as_py() or "") + end, capacity) for t in texts], _PIECES)
 
     return docs.select("doc_id", F.posexplode(pieces("text")).alias("piece", "_at")).select("doc_id", "piece", "_at.*")
 

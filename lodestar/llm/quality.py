@@ -117,9 +117,10 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
     """
     rows = materialize(labelled.select("stats", "bad", (F.pmod(F.xxhash64("stats", "bad"), F.lit(3)) > 0)
                                        .alias("grows")).coalesce(1)).coalesce(1)
-    steps = [(k + 1) / (n_thresholds + 1) for k in range(n_thresholds)]
+    steps = [k / n_thresholds for k in range(n_thresholds + 1)]
     cuts = rows.agg(*[F.percentile_approx(f"stats.{f}", F.lit(steps), 10_000).alias(f) for f in FEATURES]).first()
-    thresholds = {f: sorted(set(cuts[f] or ())) for f in FEATURES}
+    values = {f: sorted(set(cuts[f] or ())) for f in FEATURES}
+    thresholds = {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
     rules: list[Rule] = []
     while len(rules) < max_rules:
         left = reduce(lambda df, rule: df.where(~_all_hold(rule, F.col("stats"))), rules, rows)
