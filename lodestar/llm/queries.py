@@ -30,7 +30,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that stand anywhere else too."""
-    left = substrings.drop_repeated_passages(read(spark, data_dir, "documents"), window=35)
+    left = substrings.drop_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"), window=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -50,7 +50,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that stand anywhere else too."""
-    left = suffixes.drop_repeated_bytes(read(spark, data_dir, "documents"), window=400)
+    left = suffixes.drop_repeated_bytes(read(spark, data_dir, "documents").select("doc_id", "text"), window=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

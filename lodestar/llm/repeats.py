@@ -4,8 +4,8 @@ A passage is a window of consecutive units (words or bytes). Each window is
 routed by the smallest fingerprint among the short runs of units in it, so
 equal windows always have the same route, and neighbouring windows mostly share
 one and travel together as a segment. Routes that occur once are dropped, equal
-segments are counted before they are shuffled, and what is left of a route
-meets in one shard, where a text index finds the repeated windows.
+segments of a route are merged, and what is left of it meets in one shard, where
+a text index finds the repeated windows.
 """
 
 from __future__ import annotations
@@ -184,22 +184,23 @@ def repeated_runs(docs: DataFrame, windows: Windows, search: Search, crowd: int
                   shard_bytes: int = 3_000_000) -> DataFrame:
     """Runs of units of each document that are covered by windows which also start elsewhere.
 
-    ``docs`` has ``_key`` (``document_key``) and ``text``; the result has
+    ``docs`` comes from ``keyed``; its other columns travel along, so that a later
+    join of the same documents can use the same shuffled copy. The result has
     ``_key`` and ``_repeated``, an array of runs relative to the document that
     may overlap, for documents with any. A route with more than ``crowd``
     segments would put too much into one shard, so its windows are compared by
     128-bit hashes, each of which is a route of its own.
     """
     ship_package(docs.sparkSession)
-    docs = docs.where(F.octet_length("text") > 0)
-    routes = _routes(docs, windows)
+    routes = _routes(docs.select("_key", "text"), windows)
     shared = materialize(routes.groupBy("route").agg(F.count(F.lit(1)).alias("n"), F.bool_or("itself").alias("itself"))
                          .where("n > 1 OR itself").select("route", (F.col("n") > crowd).alias("crowded")))
     runs = routes.drop("itself").join(shared, "route").groupBy("_key").agg(
         F.collect_list(F.struct("first", "n", "route", "crowded")).alias("_runs"))
     segments = _segments(docs.join(runs, "_key"), windows).withColumn("seen", F.xxhash64("content", "hashed"))
-    distinct = (segments.groupBy("route", "seen", "hashed", "content").agg(F.count(F.lit(1)).alias("n"))
-                .repartition("route").sortWithinPartitions("route"))
+    distinct = (segments.drop("_key", "first").repartition("route")  # one shuffle serves the count and the search
+                .groupBy("route", "seen", "hashed", "content").agg(F.count(F.lit(1)).alias("n"))
+                .sortWithinPartitions("route"))
     found = _search_shards(distinct, windows, search, shard_bytes)
     moved = F.transform("repeated", lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
                                                        (r["end"] + F.col("first")).alias("end")))

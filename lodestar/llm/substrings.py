@@ -120,7 +120,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     that repeat are copies of each other like any other documents.
     """
     docs = keyed(docs.drop("n_words", "n_removed"))
-    runs = repeated_runs(docs.select("_key", "text"), Windows("words", window, 8), search_words(window))
+    runs = repeated_runs(docs, Windows("words", window, 8), search_words(window))
     kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,text:string>")
