@@ -4,13 +4,13 @@ Input arcs are ``(user_id, friend_id)`` rows: user_id lists friend_id. A
 candidate for user u is anyone who lists a friend that u lists, is not u, and
 is not already listed by u. Arcs are taken as exported (not symmetrized).
 
-Scale notes: the pairing is a self-join on the shared friend, so a friend
-listed by d users yields d*d rows. The join is on the friend id and adaptive
-execution splits a hot friend's partition (skew join); counting is partially
-aggregated before the shuffle on (user, candidate); the top-n cut runs as a
-partial WindowGroupLimit before the shuffle by user, so a user with millions of
-candidates sends at most n rows per map task. Restricting ``users`` is applied
-to the first input so the pairing only starts from those users.
+Scale notes: a friend listed by d users yields d*d pairs, so popular friends
+are dealt to many tasks; counting is partially aggregated before the shuffle on
+(user, candidate), and for all users each pair is built and counted once and
+then mirrored; the top-n cut runs as a partial WindowGroupLimit before the
+shuffle by user, so a user with millions of candidates sends at most n rows per
+map task. Restricting ``users`` is applied to both inputs, so the pairing only
+starts from those users and reads only the listers of their friends.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from lodestar.functions.pairing import spread_join
+
 
 def clean_arcs(arcs: DataFrame) -> DataFrame:
     """Distinct (user_id, friend_id) pairs without broken rows or self-arcs."""
@@ -46,11 +48,13 @@ def _restrict(df: DataFrame, users: Iterable[int] | DataFrame | None) -> DataFra
     return df.where(F.col("user_id").isin([int(u) for u in users]))
 
 
-def _pairs(clean: DataFrame, users) -> DataFrame:
+def user_pairs(clean: DataFrame, users=None) -> DataFrame:
+    """(via, user_id, candidate_id) for every two different users who list ``via``."""
     mine = _restrict(clean, users).select("user_id", F.col("friend_id").alias("via"))
     theirs = clean.select(F.col("user_id").alias("candidate_id"), F.col("friend_id").alias("via"))
-    return (mine.join(theirs, "via")
-            .where(F.col("user_id") != F.col("candidate_id")))
+    if users is not None:
+        theirs = theirs.join(mine.select("via").distinct(), "via", "left_semi")
+    return spread_join(mine, theirs, "via").where(F.col("user_id") != F.col("candidate_id"))
 
 
 def _not_friends(pairs: DataFrame, clean: DataFrame, users) -> DataFrame:
@@ -60,7 +64,7 @@ def _not_friends(pairs: DataFrame, clean: DataFrame, users) -> DataFrame:
 
 def friend_candidates(clean: DataFrame, users=None) -> DataFrame:
     """Every (user_id, candidate_id, via) triple behind a suggestion."""
-    return (_not_friends(_pairs(clean, users), clean, users)
+    return (_not_friends(user_pairs(clean, users), clean, users)
             .select("user_id", "candidate_id", "via"))
 
 
@@ -70,9 +74,14 @@ def mutual_friend_counts(clean: DataFrame, users=None) -> DataFrame:
     Counting happens before the anti join, so the anti join sees one row per
     pair instead of one per shared friend.
     """
-    counts = (_pairs(clean, users)
-              .groupBy("user_id", "candidate_id")
-              .agg(F.count(F.lit(1)).alias("n_mutual")))
+    pairs = user_pairs(clean, users)
+    if users is None:  # both directions have the same count
+        pairs = pairs.where(F.col("user_id") < F.col("candidate_id"))
+    counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))
+    if users is None:
+        ends = [F.col("user_id"), F.col("candidate_id")]
+        both = [F.struct(a.alias("user_id"), b.alias("candidate_id")) for a, b in (ends, ends[::-1])]
+        counts = counts.select(F.explode(F.array(*both)).alias("_pair"), "n_mutual").select("_pair.*", "n_mutual")
     return _not_friends(counts, clean, users).select("user_id", "candidate_id", "n_mutual")
 
 

@@ -172,12 +172,19 @@ def warmup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("warmup"))
 
 
-def read_pull_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct pulls with an outcome; repeated deliveries and lost outcomes are logged."""
-    raw = pull_log(spark, data_dir)
+def _set_aside(raw: DataFrame, out: str) -> None:
+    """Write ``lost_outcomes`` and ``repeated_deliveries`` of a pull log under ``out`` and log their numbers."""
     report = pl.delivery_report(raw)
-    log.info("pull_log: %d rows, %d repeated deliveries dropped, %d lost outcomes set aside",
-             report["rows"], report["repeats"], report["lost"])
+    log.info("pull_log: %d rows, %d repeated deliveries dropped, %d lost outcomes set aside in %s",
+             report["rows"], report["repeats"], report["lost"], out)
+    pl.lost_outcomes(raw).write.mode("overwrite").parquet(f"{out}/lost_outcomes")
+    pl.repeated_deliveries(raw).write.mode("overwrite").parquet(f"{out}/repeated_deliveries")
+
+
+def read_pull_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct pulls with an outcome; lost outcomes and repeated deliveries are written under ``out_dir``."""
+    raw = pull_log(spark, data_dir)
+    _set_aside(raw, out_dir or scratch_folder(spark, "pull_log"))
     return (pl.distinct_pulls(raw).where(F.col("outcome").isNotNull())
             .select("event_id", "experiment_id", "step", "arm", "outcome"))
 
@@ -253,26 +260,17 @@ def regret_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         bd.EXP, "policy", "t", "best_mean", "cumulative_regret", "average_regret")
 
 
-def _quarantine(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Write lost outcomes to ``out/lost_outcomes`` and return the rewarded pulls."""
-    raw = pull_log(spark, data_dir)
-    report = pl.delivery_report(raw)
-    log.info("pull_log: %d rows, %d repeated deliveries dropped, %d lost outcomes set aside",
-             report["rows"], report["repeats"], report["lost"])
-    pl.lost_outcomes(raw).write.mode("overwrite").parquet(f"{out}/lost_outcomes")
-    return pl.rewarded_pulls(raw)
-
-
 def next_arm_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  c: float = EPSILON_C, seed: int = SEED) -> DataFrame:
     """Compute arm state and each experiment's next arm under its own policy.
 
-    Written under ``out_dir``: ``lost_outcomes``, ``arm_state`` and
-    ``decisions``. Returns the decisions as written.
+    Written under ``out_dir``: ``lost_outcomes``, ``repeated_deliveries``,
+    ``pulls``, ``arm_state`` and ``decisions``. Returns the decisions as written.
     """
     out = out_dir or scratch_folder(spark, "next_arm")
-    pulls = _quarantine(spark, data_dir, out)
-    pulls.write.mode("overwrite").parquet(f"{out}/pulls")
+    raw = pull_log(spark, data_dir)
+    _set_aside(raw, out)
+    pl.rewarded_pulls(raw).write.mode("overwrite").parquet(f"{out}/pulls")
     pulls = spark.read.parquet(f"{out}/pulls")
     arms = configured_arms(spark, data_dir)
     bd.arm_stats(pulls, arms).write.mode("overwrite").parquet(f"{out}/arm_state")

@@ -125,8 +125,10 @@ def feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.valid_items(feed_lines(spark, data_dir))
 
 
-def read_stream_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(file_name, line_no, item) of every valid feed line."""
+def read_stream_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(file_name, line_no, item) of every valid feed line; the others are written to ``out_dir/invalid_lines``."""
+    out = out_dir or scratch_folder(spark, "stream_items")
+    invalid_stream_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out}/invalid_lines")
     return feed_items(spark, data_dir)
 
 

@@ -41,6 +41,11 @@ def lost_outcomes(log: DataFrame) -> DataFrame:
     return distinct_pulls(log).where(F.col("outcome").isNull())
 
 
+def repeated_deliveries(log: DataFrame) -> DataFrame:
+    """(event_id, copies) of the pulls that were delivered more than once."""
+    return log.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+
 def delivery_report(log: DataFrame) -> dict[str, int]:
     """Rows, distinct pulls and lost outcomes of a pull log, from one aggregation."""
     per_event = log.groupBy("event_id").agg(

@@ -40,6 +40,16 @@ def test_no_self_or_existing_friend(arcs):
     assert recs.join(existing, ["user_id", "candidate_id"]).isEmpty()
 
 
+def test_popular_friend_is_paired_by_many_tasks(spark):
+    n = 2500
+    clean = spark.range(1, n + 1).select(F.col("id").alias("user_id"), F.lit(0).cast("long").alias("friend_id"))
+    shares = [r["count"] for r in fr.user_pairs(clean).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == n * (n - 1)
+    assert len(shares) > 1 and max(shares) < 0.8 * sum(shares)
+    counts = fr.mutual_friend_counts(clean).agg(F.count("*"), F.min("n_mutual"), F.max("n_mutual")).first()
+    assert tuple(counts) == (n * (n - 1), 1, 1)
+
+
 def test_early_restriction_equals_late(arcs):
     clean = fr.clean_arcs(arcs)
     late = fr.recommend_friends(fr.mutual_friend_counts(clean)).where(F.col("user_id").isin(5, 9))
