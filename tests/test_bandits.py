@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql, data_dir
 from lodestar.operators import bandits as bd
 from lodestar.plans import bandits as pb
+from lodestar.sources import pulls as pl
 
 LOG = [(1, 1.0), (2, 0.0), (3, 1.0), (4, 0.0), (1, 1.0), (3, 0.0), (1, 0.0), (1, 1.0)]
 
@@ -143,3 +144,51 @@ def test_queries_match_sql(spark, folder, name, sql):
 def test_curve_job(spark, out_dir):
     folder = data_dir("odd")
     assert_matches_sql(pb.bandit_curve_job(spark, folder, out_dir), folder, pb.BANDIT_CURVES_SQL)
+
+
+def test_reward_threshold(spark):
+    log = spark.createDataFrame([(1, 1, 1, 1, 0.2), (2, 1, 2, 1, 0.1999), (3, 1, 3, 1, None), (1, 1, 1, 1, 0.2)],
+                                "event_id BIGINT, experiment_id BIGINT, step BIGINT, arm INT, outcome DOUBLE")
+    assert {r.event_id: r.reward for r in pl.binarize_rewards(log).collect()} == {1: 1.0, 2: 0.0, 3: None}
+    assert [tuple(r) for r in pl.repeated_deliveries(log).collect()] == [(1, 2)]
+
+
+def test_replay_by_hand(pulls):
+    got = sorted(tuple(r)[1:] for r in bd.ucb1_replay(pulls, default_alpha=2.0).collect())
+    assert got == [(5, 1, 1, True), (6, 3, 3, True), (7, 1, 1, True), (8, 1, 2, False)]
+
+
+def _made_up_pulls(spark, played):
+    """Pulls from {experiment: [(arm, reward), ...]}, made up for the tests."""
+    rows = [(100_000 * e + t, e, t, arm, r) for e, log in played.items() for t, (arm, r) in enumerate(log, 1)]
+    return spark.createDataFrame(
+        rows, "event_id BIGINT, experiment_id BIGINT, step BIGINT, arm INT, reward DOUBLE")
+
+
+def test_policies_by_hand(spark):
+    pulls = _made_up_pulls(spark, {1: [(1, 1.0), (2, 0.0)], 2: [(1, 1.0)] * 4, 3: [(1, 0.0)]})
+    settings = spark.createDataFrame([(1, "ucb1"), (2, "ucb1"), (3, "thompson")], "experiment_id BIGINT, policy STRING")
+    got = {r.policy: tuple(r)[1:] for r in bd.policy_comparison(pulls, settings).collect()}
+    assert got == {"ucb1": (2, 6, 5 / 6, 0.75), "thompson": (1, 1, 0.0, 0.0)}
+
+
+def test_next_arm_under_each_policy(spark):
+    clear = [(1, 0.0), (2, 1.0)] * 300  # arm 2 always wins
+    pulls = _made_up_pulls(spark, {1: clear, 2: clear, 3: clear, 4: clear})
+    arms = spark.createDataFrame([(e, a) for e in range(1, 5) for a in ((1, 2) if e < 4 else (1, 2, 3, 4))],
+                                 "experiment_id BIGINT, arm INT")
+    settings = spark.createDataFrame([(1, "epsilon_greedy", None), (2, "ucb1", 0.5), (3, "thompson", None), (4, "ucb1", 0.5)],
+                                     "experiment_id BIGINT, policy STRING, ucb_alpha DOUBLE")
+    got = {r.experiment_id: (r.next_arm, r.warmup) for r in bd.next_arm(pulls, arms, settings, c=0.0).collect()}
+    assert got == {1: (2, False), 2: (2, False), 3: (2, False), 4: (3, True)}
+
+
+def test_set_aside_pulls_are_written(spark, out_dir):
+    folder = data_dir("odd")
+    pb.read_pull_log(spark, folder, out_dir)
+    raw = pb.pull_log(spark, folder)
+    lost = spark.read.parquet(f"{out_dir}/lost_outcomes")
+    assert lost.where("outcome IS NOT NULL").isEmpty()
+    assert lost.count() == raw.where("outcome IS NULL").select("event_id").distinct().count()
+    extra = spark.read.parquet(f"{out_dir}/repeated_deliveries").agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    assert extra == raw.count() - raw.select("event_id").distinct().count()
