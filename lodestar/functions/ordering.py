@@ -29,19 +29,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     counts = (tagged.groupBy(F.shiftright("_mid", 33).alias("_part"))
               .agg(F.count(F.lit(1)).alias("_n"))
               .collect())
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[int(row["_part"])] = running
-        running += int(row["_n"])
-    if not offsets:
-        return tagged.drop("_mid").withColumn(rank_col, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[item for part, off in offsets.items()
-                                for item in (F.lit(part), F.lit(off))])
-    return (tagged
-            .withColumn(rank_col, (F.element_at(offset_map, F.shiftright("_mid", 33))
-                                   + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1))
-            .drop("_mid"))
+    rows, running = [], 0
+    for part, n in sorted(counts):
+        rows.append((part, running))
+        running += n
+    offsets = F.broadcast(df.sparkSession.createDataFrame(rows, "_part BIGINT, _offset BIGINT"))
+    return (tagged.withColumn("_part", F.shiftright("_mid", 33)).join(offsets, "_part")
+            .withColumn(rank_col, F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
+            .drop("_mid", "_part", "_offset"))
 
 
 def running_totals(df: DataFrame, partition_cols: Sequence[str], order_col: str,

@@ -181,3 +181,17 @@ def test_degenerate_fits(spark):
     assert const.slope is None and const.slope_p is None
     two = reg.ols_summary(points(spark, [1, 2], [1, 3])).first()
     assert two.slope == pytest.approx(2.0) and two.slope_se is None
+
+
+def test_invalid_lines_are_written(spark, out_dir):
+    folder = data_dir("odd")
+    valid = ps.read_stream_items(spark, folder, out_dir).count()
+    invalid = spark.read.parquet(f"{out_dir}/invalid_lines").count()
+    assert invalid > 0 and valid + invalid == ps.feed_lines(spark, folder).count()
+
+
+def test_heavy_items_by_hand(spark):
+    errors = spark.createDataFrame([(1, 11, 12, 0.1), (2, 10, 10, 0.0), (3, 50, 50, 0.0), (4, 1, 3, 2.0)],
+                                   "item BIGINT, true_count BIGINT, estimate BIGINT, rel_error DOUBLE")
+    assert sorted(tuple(r) for r in sk.heavy_items(errors, threshold=10).collect()) == [
+        (1, 11, 12, 0.1, 50.0), (3, 50, 50, 0.0, 50.0)]
