@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from lodestar.functions import best_of, replay
 from lodestar.functions.draws import beta_sample
 from lodestar.functions.keyed_random import keyed_seed, keyed_uniform
 from lodestar.functions.ordering import running_totals
@@ -247,6 +248,37 @@ def policy_comparison(pulls: DataFrame, experiments: DataFrame) -> DataFrame:
                  F.avg(F.col("s") / F.col("n")).alias("mean_experiment_reward")))
 
 
+def best_arms(stats: DataFrame) -> DataFrame:
+    """``stats`` with p_best, the probability that the arm has the highest rate of its experiment.
+
+    Rates are independent with the posterior Beta(1 + rewards, 1 + failures).
+    A task holds one row for each arm of an experiment, whatever its number of pulls.
+    """
+    columns = ", ".join(f"{name} {kind}" for name, kind in stats.dtypes)
+    return stats.groupBy(EXP).applyInPandas(best_of.with_chance, f"{columns}, p_best double")
+
+
+def policy_replay(pulls: DataFrame, experiments: DataFrame, c: float = 16.0, seed: int = 0,
+                  default_alpha: float = DEFAULT_ALPHA, block_size: int = 1 << 16) -> DataFrame:
+    """(experiment_id, policy, n_played, mean_reward) of each policy replayed on 0/1 rewards.
+
+    An arm's k-th play yields its k-th logged reward, and a replay ends when the
+    chosen arm has none left. Experiments without pulls have no arms and no rows.
+    The rewards are packed in blocks of steps first, so the task that replays an
+    experiment holds one byte for each of its pulls.
+    """
+    entry = F.struct("step", "event_id", F.col("reward").cast("int").cast("string").alias("reward"))
+    packed = (pulls.groupBy(EXP, "arm", F.floor(F.col("step") / block_size).alias("block"))
+              .agg(F.array_join(F.array_sort(F.collect_list(entry))["reward"], "").alias("rewards")))
+    settings = experiments.select(EXP, "ucb_alpha")
+    runs = (packed.join(settings, EXP, "left")
+            .withColumn("ucb_alpha", F.coalesce("ucb_alpha", F.lit(float(default_alpha))))
+            .withColumn("policy", F.explode(F.array(*[F.lit(p) for p in replay.POLICIES]))))
+    return runs.groupBy(EXP, "policy").applyInPandas(
+        lambda run: replay.replay_experiment(run, c, seed),
+        "experiment_id BIGINT, policy STRING, n_played BIGINT, mean_reward DOUBLE")
+
+
 def next_arm(pulls: DataFrame, configured: DataFrame | None, experiments: DataFrame,
              c: float = 16.0, seed: int = 0, stats: DataFrame | None = None) -> DataFrame:
     """(experiment_id, policy, next_arm, warmup): each experiment's next arm under its policy."""

@@ -93,6 +93,25 @@ def recommend_friends(counts: DataFrame, n: int = 10) -> DataFrame:
             .select("user_id", "candidate_id", "n_mutual", F.col("rank").cast("int")))
 
 
+def hide_last_friends(clean: DataFrame) -> DataFrame:
+    """``clean`` with the boolean ``hidden``: true on the largest friend_id of users with two or more."""
+    last = clean.groupBy("user_id").agg(F.max("friend_id").alias("friend_id"), F.count(F.lit(1)).alias("_n"))
+    hidden = last.where("_n > 1").select("user_id", "friend_id", F.lit(True).alias("hidden"))
+    return (clean.join(hidden, ["user_id", "friend_id"], "left")
+            .select("user_id", "friend_id", F.coalesce("hidden", F.lit(False)).alias("hidden")))
+
+
+def hit_rates(recs: DataFrame, hidden: DataFrame, n: int = 10) -> DataFrame:
+    """(k, n_users, hits, hit_rate) for k = 1..n: users whose hidden friend is among their first k suggestions."""
+    found = hidden.join(recs.select("user_id", F.col("candidate_id").alias("friend_id"), "rank"),
+                        ["user_id", "friend_id"], "left")
+    totals = found.agg(F.count(F.lit(1)).alias("n_users"), F.array(*[
+        F.struct(F.lit(k).alias("k"), F.count_if(F.col("rank") <= k).alias("hits"))
+        for k in range(1, n + 1)]).alias("_at"))
+    return (totals.select("n_users", F.inline("_at"))
+            .select("k", "n_users", "hits", F.try_divide(F.col("hits"), F.col("n_users")).alias("hit_rate")))
+
+
 def suggestion_lists(recs: DataFrame, sep: str = ",") -> DataFrame:
     """One string per user: the kept candidate ids joined by ``sep`` in rank order."""
     ranked = F.array_sort(F.collect_list(F.struct("rank", "candidate_id")))

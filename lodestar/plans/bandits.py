@@ -300,3 +300,17 @@ def bandit_curve_job(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{out}/reward_curves").select(
         bd.EXP, "policy", "game", "mean_reward",
         (F.lit(1.0) - F.col("mean_reward")).alias("failure_rate"))
+
+
+def best_arm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each arm is the best of its experiment, with its label, plays and mean reward."""
+    arms = configured_arms(spark, data_dir)
+    labels = arms.dropDuplicates([bd.EXP, "arm"]).select(bd.EXP, "arm", "label")
+    return (bd.best_arms(_stats(spark, data_dir)).join(labels, [bd.EXP, "arm"], "left")
+            .select(bd.EXP, "arm", "label", "n_played", "mean_reward", "p_best"))
+
+
+def policy_replay_job(spark: SparkSession, data_dir: str, c: float = EPSILON_C,
+                      seed: int = SEED) -> DataFrame:
+    """Plays and mean reward of each policy replayed on the logged rewards of every experiment."""
+    return bd.policy_replay(rewarded(spark, data_dir), experiments(spark, data_dir), c, seed)

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lodestar.functions.lineage import materialize
 from lodestar.operators import friends as fr
 from lodestar.session import scratch_folder
 from lodestar.sources.tables import read_table
@@ -53,6 +54,25 @@ FROM ({RANKED_SUGGESTIONS_SQL}) s GROUP BY user_id
 """
 
 
+SUGGESTION_HIT_RATES_SQL = f"""
+WITH {CLEAN_ARCS_SQL},
+hidden AS (SELECT user_id, max(friend_id) AS friend_id FROM clean GROUP BY user_id HAVING count(*) > 1),
+known AS (SELECT * FROM clean EXCEPT SELECT * FROM hidden),
+counts AS (SELECT a.user_id, b.user_id AS candidate_id, count(*) AS n_mutual
+           FROM known a JOIN known b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id
+           WHERE (a.user_id, b.user_id) NOT IN (SELECT (user_id, friend_id) FROM known)
+           GROUP BY 1, 2),
+ranked AS (SELECT user_id, candidate_id AS friend_id,
+                  row_number() OVER (PARTITION BY user_id ORDER BY n_mutual DESC, candidate_id) AS rank
+           FROM counts)
+SELECT k::INTEGER AS k, count(h.user_id)::BIGINT AS n_users,
+       (count(*) FILTER (WHERE rank <= k))::BIGINT AS hits,
+       (count(*) FILTER (WHERE rank <= k)) / nullif(count(h.user_id), 0)::DOUBLE AS hit_rate
+FROM range(1, 11) r(k) LEFT JOIN (hidden h LEFT JOIN ranked USING (user_id, friend_id)) ON true
+GROUP BY k
+"""
+
+
 def load_clean_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.clean_arcs(read_table(spark, data_dir, "friend_arcs"))
 
@@ -115,3 +135,11 @@ def friend_suggestion_job(spark: SparkSession, data_dir: str,
     written = spark.read.parquet(f"{out}/suggestions")
     fr.suggestion_lists(written).write.mode("overwrite").parquet(f"{out}/suggestion_lists")
     return written
+
+
+def friend_suggestion_evaluation_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """How often the first k suggestions bring back one hidden friend of every user, for k up to ``n``."""
+    arcs = materialize(fr.hide_last_friends(load_clean_arcs(spark, data_dir)))
+    known = arcs.where(~F.col("hidden")).select("user_id", "friend_id")
+    recs = fr.recommend_friends(fr.mutual_friend_counts(known), n)
+    return fr.hit_rates(recs, arcs.where("hidden").select("user_id", "friend_id"), n)

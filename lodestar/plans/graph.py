@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodestar.functions.lineage import materialize
 from lodestar.operators import components as cc
+from lodestar.operators import cores
 from lodestar.operators import graph as g
 from lodestar.operators import pagerank as pr
 from lodestar.operators import peeling
@@ -254,3 +255,8 @@ def seed_community_sweep_job(spark: SparkSession, data_dir: str, seed: int = 1,
     sweep.conductance_sweep(comp, ranks).write.mode("overwrite").parquet(f"{out}/sweep")
     return spark.read.parquet(f"{out}/sweep").select(
         "rank", "id", "score", "volume", "cut", "conductance")
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core number of every user: how deep they sit in the dense part of the friendship graph."""
+    return cores.core_numbers(friendship_graph(spark, data_dir))

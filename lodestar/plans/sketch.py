@@ -117,6 +117,15 @@ SELECT item, x, y, a + b * x AS fitted, y - (a + b * x) AS residual FROM p, f
 """
 
 
+DAILY_TOP_SQL = f"""
+WITH c AS (SELECT TRY_CAST(regexp_extract(file_name, '^[^/]*/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS day,
+                  item, count(*)::BIGINT AS n FROM ({VALID_ITEMS_SQL}) v GROUP BY 1, 2),
+r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY n DESC, item)::INTEGER AS rank, item, n
+      FROM c WHERE day IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stream_lines")
 
@@ -283,6 +292,4 @@ def sketch_error_model_job(spark: SparkSession, data_dir: str,
     reg.ols_residuals(points, fit).write.mode("overwrite").parquet(f"{out}/residuals")
     residuals = spark.read.parquet(f"{out}/residuals")
     reg.normal_qq(residuals).write.mode("overwrite").parquet(f"{out}/qq")
-    summary = reg.ols_summary(points)
-    return summary.select("n", "intercept", "slope", "slope_se", "slope_p", "sigma", "r2",
-                          "f_stat")
+    return reg.ols_summary(points)

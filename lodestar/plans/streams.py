@@ -16,6 +16,7 @@ from lodestar.session import scratch_folder
 from lodestar.sources import feed
 from lodestar.sources.tables import read_table, table_stream_path
 from lodestar.streaming import arms as sa
+from lodestar.streaming import daily as sd
 from lodestar.streaming import sketch as ss
 
 
@@ -39,18 +40,12 @@ def streaming_sketch_job(spark: SparkSession, data_dir: str,
 
 
 def arm_stats_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pull count, reward sum and mean of every pulled arm, kept by a stream over the log."""
-    out = out_dir or scratch_folder(spark, "arm_stats_stream")
-    return sa.run_arm_stats_stream(spark, table_stream_path(data_dir, "pull_log"), out)
-
-
-def arm_stats_streaming_job(spark: SparkSession, data_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
-    """Streamed arm state completed with the configured arms that were never pulled.
+    """Pull count, reward sum and mean of every arm, kept by a stream over the pull log.
 
     Written under ``out_dir``: the ``arm_state`` snapshots and the checkpoint.
+    Configured arms that were never pulled are added with zeros.
     """
-    out = out_dir or scratch_folder(spark, "arm_stats_streaming")
+    out = out_dir or scratch_folder(spark, "arm_stats_stream")
     state = sa.run_arm_stats_stream(spark, table_stream_path(data_dir, "pull_log"), out)
     configured = read_table(spark, data_dir, "experiment_arms")
     arms = bd.experiment_arms(state.select(bd.EXP, "arm"), configured)
@@ -59,3 +54,17 @@ def arm_stats_streaming_job(spark: SparkSession, data_dir: str,
                     F.coalesce("n_played", F.lit(0)).cast("long").alias("n_played"),
                     F.coalesce("reward_sum", F.lit(0.0)).alias("reward_sum"),
                     F.coalesce("mean_reward", F.lit(0.0)).alias("mean_reward")))
+
+
+def arm_stats_streaming_job(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """The streamed arm statistics, also written as the table ``arm_stats`` under ``out_dir``."""
+    out = out_dir or scratch_folder(spark, "arm_stats_streaming")
+    arm_stats_stream(spark, data_dir, out).write.mode("overwrite").parquet(f"{out}/arm_stats")
+    return spark.read.parquet(f"{out}/arm_stats")
+
+
+def daily_top_items_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten most frequent items of every feed day, corrected as late files land."""
+    out = out_dir or scratch_folder(spark, "daily_top_items")
+    return sd.run_daily_top(spark, table_stream_path(data_dir, "stream_lines"), out)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir
+from lodestar.functions import best_of
 from lodestar.operators import bandits as bd
 from lodestar.plans import bandits as pb
 from lodestar.sources import pulls as pl
@@ -192,3 +194,37 @@ def test_set_aside_pulls_are_written(spark, out_dir):
     assert lost.count() == raw.where("outcome IS NULL").select("event_id").distinct().count()
     extra = spark.read.parquet(f"{out_dir}/repeated_deliveries").agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert extra == raw.count() - raw.select("event_id").distinct().count()
+
+
+def test_chance_of_the_best_arm(spark):
+    rng = np.random.default_rng(5)
+    for alpha, beta in [([4, 1, 2], [2, 2, 2]), ([1, 900_001, 3], [1, 100_001, 1]), ([1.0], [1.0]),
+                        ([5, 5, 5, 1], [9, 9, 9, 1]), ([1, 1], [1, 1_000_000])]:
+        got = best_of.chance_of_largest(np.array(alpha, float), np.array(beta, float))
+        draws = rng.beta(alpha, beta, size=(200_000, len(alpha))).argmax(axis=1)
+        assert np.abs(got - np.bincount(draws, minlength=len(alpha)) / len(draws)).max() < 0.005
+        assert abs(got.sum() - 1.0) < 0.001
+
+
+def test_best_arm_job(spark):
+    rows = pb.best_arm_job(spark, data_dir("odd")).collect()
+    stats = {(r.experiment_id, r.arm): r for r in pb.arm_stats(spark, data_dir("odd")).collect()}
+    assert len(rows) == len(stats)
+    assert all(stats[r.experiment_id, r.arm].n_played == r.n_played for r in rows)
+    total = {}
+    for r in rows:
+        total[r.experiment_id] = total.get(r.experiment_id, 0.0) + r.p_best
+    assert all(abs(t - 1.0) < 0.01 for t in total.values())
+
+
+def test_policy_replay(spark, pulls):
+    # Arms 1..4 hold the rewards 1101, 0, 10 and 0. After one play each, UCB1 (alpha 0.5) sees
+    # j=1: means 1, 0, 1, 0 -> arm 1 (1); j=2: 1 + .5*sqrt(ln 2) = 1.42 against 1 + .5*sqrt(2 ln 2) = 1.59
+    # -> arm 3 (0); j=3: 1.52 against 0.5 + .52 -> arm 1 (0); j=4: 0.67 + .48 = 1.15, arms 2 and 4
+    # 0.83, arm 3 0.5 + .59 = 1.09 -> arm 1 (1); j=5: 0.75 + .45 = 1.20 against 1.13 -> arm 1 is used up.
+    experiments = spark.createDataFrame([(1, None), (2, 0.1)], "experiment_id BIGINT, ucb_alpha DOUBLE")
+    for block in (1, 3, 1 << 16):
+        got = {r.policy: r for r in bd.policy_replay(pulls, experiments, block_size=block).collect()}
+        assert set(got) == {"epsilon_greedy", "ucb1", "thompson"}
+        assert (got["ucb1"].n_played, got["ucb1"].mean_reward) == (8, 0.5)
+        assert all(4 <= r.n_played <= 8 for r in got.values())

@@ -78,3 +78,17 @@ def test_job_writes_and_returns_ranked_rows(spark, out_dir):
     assert_matches_sql(lists, folder, pf.SUGGESTION_STRINGS_SQL)
     rejected = spark.read.parquet(f"{out_dir}/rejected_arcs")
     assert rejected.where(F.col("reason").isNull()).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_hidden_friends_come_back(spark, folder):
+    assert_matches_sql(pf.friend_suggestion_evaluation_job(spark, data_dir(folder)), data_dir(folder),
+                       pf.SUGGESTION_HIT_RATES_SQL)
+
+
+def test_hit_rates_without_hidden_friends(spark):
+    arcs = spark.createDataFrame([(1, 2), (3, 2)], "user_id BIGINT, friend_id BIGINT")
+    split = fr.hide_last_friends(arcs)
+    recs = fr.recommend_friends(fr.mutual_friend_counts(arcs))
+    rows = fr.hit_rates(recs, split.where("hidden"), 2).collect()
+    assert [tuple(r) for r in rows] == [(1, 0, 0, None), (2, 0, 0, None)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir
 from lodestar.operators import components as cc
+from lodestar.operators import cores
 from lodestar.operators import graph as g
 from lodestar.operators import pagerank as pr
 from lodestar.operators import peeling
@@ -272,3 +273,31 @@ def test_pagerank_never_returns_a_part(spark):
     restart = spark.createDataFrame([(1, 1, 0.15)], "seed BIGINT, id BIGINT, b DOUBLE")
     with pytest.raises(RuntimeError):
         pr.solve_restart_system(pr.random_walk_arcs(graph), restart, 0.85, (0.01, 0.02), patience=2)
+
+
+def peeled_cores(vertices, edges):
+    """Core numbers by removing a vertex of least degree at a time."""
+    near = {v: set() for v in vertices}
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    core, k = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[v]))
+        core[v] = k
+        for other in near.pop(v):
+            near[other].discard(v)
+    return core
+
+
+def test_core_numbers(spark):
+    path = [(i, i + 1) for i in range(100, 125)]
+    clique = [(a, b) for a in range(1, 6) for b in range(a + 1, 6)]
+    arcs = clique + [(5, 6), (6, 7), (7, 5), (8, 8)] + path
+    graph = g.simple_graph(spark.createDataFrame(arcs, "user_id BIGINT, friend_id BIGINT"))
+    expected = peeled_cores({v for arc in arcs for v in arc}, [(a, b) for a, b in arcs if a != b])
+    assert {r.id: r.core for r in cores.core_numbers(graph).collect()} == expected
+    graph = pg.friendship_graph(spark, data_dir("odd"))
+    expected = peeled_cores([r.id for r in graph.vertices.collect()], [tuple(r) for r in graph.edges.collect()])
+    assert {r.id: r.core for r in cores.core_numbers(graph).collect()} == expected

@@ -12,6 +12,7 @@ from lodestar.plans import sketch as ps
 from lodestar.sources import feed, pulls
 from lodestar.sources.tables import read_table
 from lodestar.streaming import arms as sa
+from lodestar.streaming import daily as sd
 from lodestar.streaming import sketch as ss
 
 
@@ -70,3 +71,15 @@ def test_arm_stats_stream_keeps_late_pulls(spark, tmp_path):
     log.repartition(3).write.parquet(f"{landing}/part-2")
     final = sa.run_arm_stats_stream(spark, f"{landing}/*", out)
     assert_matches_sql(final, folder, pb.PLAYED_ARM_STATS_SQL)
+
+
+def test_daily_top_with_late_files(spark, tmp_path):
+    folder = data_dir("odd")
+    lines = read_table(spark, folder, "stream_lines")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land_files(lines, "file_name", names[1::2], landing)
+    sd.run_daily_top(spark, f"{landing}/*", out, batch_bytes=20_000)
+    land_files(lines, "file_name", names[::2], landing, first_index=len(names))  # late files of the same days
+    assert_matches_sql(sd.run_daily_top(spark, f"{landing}/*", out), folder, ps.DAILY_TOP_SQL)
+    assert_matches_sql(sd.run_daily_top(spark, f"{landing}/*", out), folder, ps.DAILY_TOP_SQL)
