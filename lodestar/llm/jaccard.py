@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from lodestar.functions.lineage import materialize
 from lodestar.llm.corpus import document_key
@@ -27,6 +27,7 @@ from lodestar.session import ship_package
 _GROUPS = 32  # coordinates of a point
 _FAN = 16  # entries of a tree node
 _FEW = 12  # sets with a part in common that are taken pair by pair
+_KINDS = 128  # more than there are size classes
 _TOPS = np.unique(np.floor(np.sqrt(2.0) ** np.arange(80))).astype(np.int64)  # of size classes
 _KEY = pa.struct([("id", pa.int64()), ("print", pa.int64())])
 
@@ -83,8 +84,8 @@ class Likeness:
 
     @staticmethod
     def spare(differences: np.ndarray) -> np.ndarray:
-        """Parts beyond the differences and one more, so that alike sets have at least two and some empty ones in common."""
-        return 2 + differences // 8
+        """Parts beyond the differences and one more: alike sets have as many and one in common, so each can leave out some."""
+        return 2 + differences // 4
 
 
 def set_prints(prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -94,13 +95,15 @@ def set_prints(prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(total[bounds[1:]] - total[bounds[:-1]] + sizes) | np.uint64(1), np.uint64(0))
 
 
-def part_prints(prints: np.ndarray, bounds: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """(set, fingerprint of one of its parts) for all parts in which alike sets may agree.
+def part_prints(prints: np.ndarray, bounds: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set, fingerprint of one of its parts, how many of its parts can be left out) for all parts in which alike sets may agree.
 
     Two alike sets agree on more parts than are spared, so they have two with
     elements in common, and empty ones matter only to sets that have as many as are spared.
+    The others have more than two in common, by as many as can be left out.
+    A fingerprint ends with the size class, since parts are left out by class.
     """
-    sizes, owners, found = np.diff(bounds), [], []
+    sizes, owners, found, extra = np.diff(bounds), [], [], []
     for chosen, kind, parts in like.classes(sizes):
         if not len(chosen):
             continue
@@ -114,13 +117,17 @@ def part_prints(prints: np.ndarray, bounds: np.ndarray, like: Likeness) -> tuple
         np.add.at(total, part, mix(element))
         owner = np.repeat(np.arange(len(chosen)), parts)
         empty = np.bincount(part, minlength=len(total)) == 0
-        many = np.bincount(owner[empty], minlength=len(chosen)) >= like.spare(like.differences(kind))
+        left_out = like.spare(like.differences(kind)) - 1 - np.bincount(owner[empty], minlength=len(chosen))
+        many = left_out < 0
         keep = ~empty | many[owner]
         number = np.arange(len(total)) - first[owner]
         label = mix((kind[owner] * 2**32 + number).astype(np.uint64))
         owners.append(chosen[owner[keep]])
-        found.append(mix(total + label)[keep])
-    return (np.concatenate(owners), np.concatenate(found)) if owners else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        found.append((mix(total + label) // np.uint64(_KINDS) * np.uint64(_KINDS) + kind[owner].astype(np.uint64))[keep])
+        extra.append(np.maximum(left_out, 0)[owner[keep]])
+    if not owners:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(owners), np.concatenate(found), np.concatenate(extra)
 
 
 class CountTree:
@@ -190,56 +197,67 @@ def _profiles(docs: DataFrame, like: Likeness) -> DataFrame:
 
 
 def _parts(docs: DataFrame, like: Likeness) -> DataFrame:
-    kind = pa.schema([("part", pa.int64()), ("set", pa.int64())])
+    kind = pa.schema([("part", pa.int64()), ("set", pa.int64()), ("extra", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text", 2_000_000)):
             prints, bounds = like.sets(part.column("text"))
-            owner, found = part_prints(prints, bounds, like)
+            owner, found, extra = part_prints(prints, bounds, like)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)),
-                                              pa.array(set_prints(prints, bounds)[owner].view(np.int64))], schema=kind)
+                                              pa.array(set_prints(prints, bounds)[owner].view(np.int64)),
+                                              pa.array(extra, pa.int32())], schema=kind)
 
-    return docs.mapInArrow(run, "part bigint, set bigint")
+    return docs.mapInArrow(run, "part bigint, set bigint, extra int")
 
 
 def _shared_parts(parts: DataFrame) -> DataFrame:
     """Edges (src, dst) that connect all alike sets; sets that have only one part in common mostly stay apart.
 
-    Alike sets have two parts in common. Where few sets have a part, each pair
-    of them gets one vote, and where many do, the smallest gets two votes with
-    every other; two votes make an edge.
+    Where few sets have a part, each pair of them gets one vote, and two votes
+    make an edge. Where many do, the smallest is connected with every other. That
+    would join whatever has some common phrases, so each set first leaves out
+    as many of its most frequent parts as it can. All sets agree on which parts
+    are more frequent, so two alike sets still have two in common (the prefix
+    filter of set joins).
     """
-    kind = pa.schema([("src", pa.int64()), ("dst", pa.int64()), ("votes", pa.int32())])
+    kind = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n_sets", pa.int32()), ("extra", pa.int32())])
 
-    def votes(part: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+    def pairs(part: np.ndarray, sets: np.ndarray, extra: np.ndarray) -> pa.RecordBatch:
+        """Pairs of sets with a part in common; if many have it, (part, set), how many do, and what the set can leave out."""
         new = np.append(True, (part[1:] != part[:-1]) | (sets[1:] != sets[:-1]))
-        part, sets = part[new], sets[new]
+        part, sets, extra = part[new], sets[new], extra[new]
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         sizes = np.diff(np.append(first, len(part)))
-        least, many = np.repeat(sets[first], sizes), np.repeat(sizes > _FEW, sizes)
-        star = many & (least != sets)
-        found = [(least[star], sets[star], np.full(star.sum(), 2))]
+        sizes = np.repeat(sizes, sizes)
+        many = sizes > _FEW
+        found = [(part[many], sets[many], sizes[many], extra[many])]
         for k in range(1, _FEW):
             pair = np.flatnonzero((part[k:] == part[:-k]) & ~many[k:])
-            found.append((sets[pair], sets[pair + k], np.ones(len(pair), np.int64)))
+            found.append((sets[pair], sets[pair + k], np.zeros(len(pair), np.int64), np.zeros(len(pair), np.int64)))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t.type) for c, t in zip(zip(*found), kind)],
                                           schema=kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            part, sets = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "set"))
+            part, *others = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "set", "extra"))
             cut = np.searchsorted(part, part[-1]) if len(part) else 0  # the last part may go on in the next batch
             if cut:
-                yield votes(*[np.concatenate(c) for c in zip(*held, (part[:cut], sets[:cut]))])
+                yield pairs(*[np.concatenate(c) for c in zip(*held, (part[:cut], *[x[:cut] for x in others]))])
                 held = []
-            held.append((part[cut:], sets[cut:]))
-        if held and sum(len(part) for part, _ in held):
-            yield votes(*[np.concatenate(c) for c in zip(*held)])
-
-    return (parts.repartition("part").sortWithinPartitions("part", "set")
-            .mapInArrow(run, "src bigint, dst bigint, votes int")
-            .groupBy("src", "dst").agg(F.sum("votes").alias("votes")).where("votes > 1").select("src", "dst"))
+            held.append((part[cut:], *[x[cut:] for x in others]))
+        if held and sum(len(part) for part, *_ in held):
+            yield pairs(*[np.concatenate(c) for c in zip(*held)])
+
+    found = materialize(parts.repartition("part").sortWithinPartitions("part", "set")
+                        .mapInArrow(run, "a bigint, b bigint, n_sets int, extra int"))
+    twice = found.where("n_sets = 0").groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes")).where("votes > 1")
+    frequent = Window.partitionBy("set", F.pmod("part", F.lit(_KINDS))).orderBy(F.desc("n_sets"), "part")
+    shared = (found.where("n_sets > 0").select(F.col("a").alias("part"), F.col("b").alias("set"), "n_sets", "extra")
+              .withColumn("_place", F.row_number().over(frequent)).where("_place > extra").select("part", "set"))
+    least = shared.groupBy("part").agg(F.min("set").alias("src"))
+    stars = shared.join(least, "part").where("src != set").select("src", F.col("set").alias("dst")).distinct()
+    return twice.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(stars)
 
 
 def _links(members: DataFrame, like: Likeness) -> DataFrame:
