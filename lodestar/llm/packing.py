@@ -13,17 +13,20 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
+from tokenizers import Tokenizer
 
 from lodestar.functions.lineage import materialize
 from lodestar.llm.pretokens import PATTERN, byte_symbols, check_vocabulary
 from lodestar.session import ship_package
 
+_BLANK = 100_000  # length of the blocks searched for white space; tiktoken fails on a million in a row
+
 
 class Slots(NamedTuple):
     """``n`` pieces of one length, from a rank on, take a sequence each, all at the same offset."""
@@ -94,9 +97,20 @@ class TokenIds:
             "vocabulary", pat_str=PATTERN.pattern, special_tokens=added,
             mergeable_ranks={bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added})
         self.added = tuple(added)
+        self.spec = spec
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self.spec)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
+        # a run of twice the length or more holds a whole block of white space
+        if any(text[k:k + _BLANK].isspace() for k in range(0, len(text) - _BLANK + 1, _BLANK)):
+            ids = self.library.encode(text, add_special_tokens=False).ids  # any run, but more slowly
+        elif any(token in text for token in self.added):
             ids = self.encoding.encode(text, allowed_special="all")
         else:
             ids = self.encoding.encode_ordinary(text)

@@ -84,6 +84,15 @@ def test_token_counts_and_ids_equal_the_library(tokenizer):
         assert ids.encode(text) == np.array(encoded.ids, "<u4").tobytes()
 
 
+def test_ids_of_very_long_white_space(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        ids = packing.TokenIds(file.read())
+    library = Tokenizer.from_file(tokenizer)
+    for blank in (" " * 1_100_000, "\n \t" * 400_000, " " * 150_000):
+        text = f"one<|endoftext|>{blank}two"
+        assert ids.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing(docs, documents, tokenizer):
     rows = packing.pack(docs, tokenizer, capacity=64).collect()
     library, by_doc, filled = Tokenizer.from_file(tokenizer), {}, {}
