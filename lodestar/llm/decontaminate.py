@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lodestar.functions.lineage import materialize
 from lodestar.llm.words import ALNUM, covered, mix, split_words
 from lodestar.session import ship_package
 
 _STRETCH = 512  # words of a document that one cursor searches
 _BATCH = 500  # documents searched together
+_MOST_BITS = 24  # of a place in the shift table, which takes a byte for each
+_PASSAGE = 1000  # windows of a benchmark item that stay together when there are many blocks
 
 
 @dataclass
@@ -28,21 +31,28 @@ class Strings:
     """Search tables for strings of one length in words."""
 
     words: np.ndarray  # a row of word fingerprints for each string, ordered by the hash of its end
-    items: list[np.ndarray]  # the benchmark items that hold each string
+    owners: np.ndarray  # (string, benchmark item) pairs in order
     shift: np.ndarray = field(init=False)  # by hash of a block: how far it is safe to move
     ends: np.ndarray = field(init=False)  # hash of each string's last block
 
     def __post_init__(self) -> None:
         n, self.length = self.words.shape
         self.block = min(2, self.length)
-        self.bits = np.uint64(64 - max(16, int(np.ceil(np.log2(16 * n * self.length)))))
-        hashes = self.hash(*[self.words[:, k:self.length - self.block + 1 + k] for k in range(self.block)])
-        order = np.argsort(hashes[:, -1], kind="stable")
-        self.words, self.items, hashes = self.words[order], [self.items[i] for i in order], hashes[order]
-        self.ends = hashes[:, -1]
-        self.shift = np.full(1 << (64 - int(self.bits)), self.length - self.block + 1, np.int64)
-        for at in range(hashes.shape[1]):
-            np.minimum.at(self.shift, hashes[:, at], hashes.shape[1] - 1 - at)
+        self.bits = np.uint64(64 - min(_MOST_BITS, max(16, int(np.ceil(np.log2(16 * n * self.length))))))
+        blocks = self.length - self.block + 1
+        # blocks that share a place, and moves that a byte cannot hold, only make moves shorter
+        self.shift = np.full(1 << (64 - int(self.bits)), min(blocks, 255), np.uint8)
+        for at in range(blocks):
+            self.ends = self.hash(*[self.words[:, at + k] for k in range(self.block)])
+            np.minimum.at(self.shift, self.ends, np.uint8(min(blocks - 1 - at, 255)))
+        self.order = np.argsort(self.ends, kind="stable")
+        self.words, self.ends = self.words[self.order], self.ends[self.order]
+        self.first = np.searchsorted(self.owners[:, 0], np.arange(n + 1))
+
+    def items(self, string: int) -> np.ndarray:
+        """The benchmark items that hold a string."""
+        at = self.order[string]
+        return self.owners[self.first[at]:self.first[at + 1], 1]
 
     def hash(self, *block: np.ndarray) -> np.ndarray:
         value = reduce(lambda a, b: a * np.uint64(0x9E3779B97F4A7C15) + b, block)
@@ -79,14 +89,21 @@ class Strings:
 def build_strings(items: list[tuple[int | None, str | None]], window: int) -> list[Strings]:
     """Search tables for all windows of the items; an item of fewer words is one string by itself."""
     words = split_words(pa.array([text for _, text in items], pa.string()), ALNUM, lower=True)
-    owners: dict[int, dict[bytes, set]] = {}
-    for (item, _), first, end in zip(items, words.bounds, words.bounds[1:]):
-        size = min(window, end - first)
-        for at in range(first, end - size + 1 if size else first):
-            owners.setdefault(int(size), {}).setdefault(words.prints[at:at + size].tobytes(), set()).add(item)
-    return [Strings(np.frombuffer(b"".join(strings), np.uint64).reshape(len(strings), size),
-                    [np.array(sorted(x for x in ids if x is not None), np.int64) for ids in strings.values()])
-            for size, strings in owners.items()]
+    ids = np.array([item or 0 for item, _ in items], np.int64)
+    named = np.array([item is not None for item, _ in items], bool)
+    n_words = np.diff(words.bounds)
+    sizes = np.minimum(n_words, window)
+    tables = []
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        chosen = np.flatnonzero(sizes == size)
+        n = n_words[chosen] - size + 1
+        item = np.repeat(chosen, n)
+        at = np.repeat(words.bounds[chosen] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        rows = words.prints[at[:, None] + np.arange(size)].view(np.dtype((np.void, 8 * size))).ravel()
+        strings, string = np.unique(rows, return_inverse=True)
+        owners = np.stack([string, ids[item]], axis=1)[named[item]]
+        tables.append(Strings(strings.view(np.uint64).reshape(-1, size), np.unique(owners, axis=0)))
+    return tables
 
 
 @lru_cache(maxsize=1)
@@ -108,7 +125,7 @@ def find_passages(texts: pa.Array, tables: list[Strings]) -> pa.Array:
         starts, found = strings.search(words.prints, words.bounds)
         hit[:size] |= covered(starts, strings.length, size)
         text = np.searchsorted(words.bounds, starts, "right") - 1
-        pairs += [(t, i) for t, s in np.unique(np.stack([text, found]), axis=1).T for i in strings.items[s]]
+        pairs += [(t, i) for t, s in np.unique(np.stack([text, found]), axis=1).T for i in strings.items(s)]
     items: list[list[int]] = [[] for _ in range(len(texts))]
     for text, item in sorted(set(pairs)):
         items[text].append(int(item))
@@ -128,7 +145,21 @@ def _search(items: Broadcast, window: int):
         parts = [find_passages(texts.slice(k, _BATCH), tables) for k in range(0, len(texts), _BATCH)]
         return pa.concat_arrays(parts) if parts else pa.array([], _FOUND)
 
-    return search
+    return search.asNondeterministic()  # else a filter on the result would search again
+
+
+def _passages(benchmark: DataFrame, window: int) -> DataFrame:
+    """The items cut into passages that together have the same windows, each passage once."""
+    step = max(_PASSAGE, window)
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        words = split_words(texts, ALNUM)
+        return pa.array([[words.data[words.start[at]:words.end[min(at + step + window - 1, end) - 1]].tobytes().decode()
+                          for at in range(first, max(end - window, first) + 1 if end > first else first, step)]
+                         for first, end in zip(words.bounds.tolist(), words.bounds[1:].tolist())], pa.list_(pa.string()))
+
+    return benchmark.select("item_id", F.explode(cut("text")).alias("text")).distinct()
 
 
 def _covered_words(runs: Column) -> Column:
@@ -140,7 +171,7 @@ def _covered_words(runs: Column) -> Column:
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5,
-                   block_bytes: int = 32_000_000) -> DataFrame:
+                   block_bytes: int = 2_000_000) -> DataFrame:
     """``docs`` with what it shares with ``benchmark`` items, in place of columns of the added names.
 
     Words are ASCII letters and digits and non-ASCII characters, without ASCII
@@ -152,23 +183,33 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_
     nothing; items with a null id count as hits but are not listed. Every row
     is searched by itself.
 
-    The benchmark goes to the executors in blocks of about ``block_bytes``, and
-    the documents are searched for each block, so no size of it is too large.
+    The benchmark goes to the executors in blocks of about ``block_bytes``. All
+    documents are searched for one block before the next, so a Python worker
+    holds the tables of one block and builds them once, however many there are.
     """
     ship_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // block_bytes + 1
-    found = []
-    for block in range(n_blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).select("item_id", "text")
-        items = context.broadcast([tuple(r) for r in rows.collect()])
-        found.append(_search(items, window)("text"))
-    names = [f"_found{k}" for k in range(n_blocks)]
-    added = ("n_words", "n_hit", "items", "contaminated")
-    return (docs.drop(*added).withColumns(dict(zip(names, found)))
-            .withColumns({"n_words": F.col("_found0.n_words"),
-                          "n_hit": _covered_words(F.concat(*[F.col(f"{n}.runs") for n in names])),
-                          "items": F.array_sort(F.array_distinct(F.concat(*[F.col(f"{n}.items") for n in names])))})
+    items = benchmark.select("item_id", "text")
+    if n_blocks > 1:
+        items = materialize(_passages(items, window))
+
+    def search(block: int) -> Column:
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
+        return _search(context.broadcast([tuple(r) for r in rows]), window)("text")
+
+    found = docs.drop("n_words", "n_hit", "items", "contaminated").withColumn("_found", search(0))
+    runs, ids = F.col("_found.runs"), F.col("_found.items")
+    if n_blocks > 1:
+        found = materialize(found.withColumn("_row", F.monotonically_increasing_id()))
+        hits = [materialize(found.select("_row", search(block).alias("_more")).where(F.size("_more.runs") > 0))
+                for block in range(1, n_blocks)]
+        more = reduce(DataFrame.union, hits).groupBy("_row").agg(
+            F.flatten(F.collect_list("_more.runs")).alias("_runs"), F.flatten(F.collect_list("_more.items")).alias("_items"))
+        found = found.join(more, "_row", "left")
+        runs, ids = (F.concat(own, F.coalesce(F.col(name), F.array())) for own, name in ((runs, "_runs"), (ids, "_items")))
+    return (found.withColumns({"n_words": F.col("_found.n_words"), "n_hit": _covered_words(runs),
+                               "items": F.array_sort(F.array_distinct(ids))})
             .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")))
-            .drop(*names))
+            .drop("_found", "_row", "_runs", "_items"))

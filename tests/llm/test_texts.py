@@ -6,6 +6,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from lodestar.llm import chat, decontaminate, licenses, lines, packing, quality, tokens
@@ -57,6 +58,27 @@ def test_benchmark_passages(spark, docs, documents):
             assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_search_tables_stay_small():
+    text = " ".join(map(str, range(200_000)))
+    for window in (13, 300):  # a move over 300 words is more than the table can hold
+        tables = decontaminate.build_strings([(7, text)], window)
+        assert sum(t.shift.nbytes for t in tables) <= 1 << 24
+        words = " ".join(map(str, [5, *range(70_000, 70_000 + window), 5]))
+        assert decontaminate.find_passages(pa.array([words]), tables).to_pylist() == [
+            {"n_words": window + 2, "items": [7], "runs": [{"start": 1, "end": window + 1}]}]
+
+
+def test_benchmark_item_longer_than_a_block(spark):
+    words = [f"w{k}" for k in range(5000)]
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:2000]))], "item_id BIGINT, text STRING")
+    docs = spark.createDataFrame([(k, " ".join(words[k:k + 30])) for k in range(970, 5000, 5)] + [(0, "w1 w3 " * 20)],
+                                 "doc_id BIGINT, text STRING")
+    for r in decontaminate.find_benchmark(docs, benchmark, block_bytes=10_000).collect():
+        n = min(30, 5000 - r.doc_id) if r.doc_id else 0
+        assert r.n_hit == (n if n >= 13 else 0)
+        assert r["items"] == ([1, 2] if 0 < r.doc_id <= 2000 - 13 else [1] if n >= 13 else [])
+
+
 def test_shared_lines(docs, documents):
     def key(line):
         return lower(line.strip(" \t\n\x0b\x0c\r"))
