@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lodestar.functions import best_of, replay
 from lodestar.functions.draws import beta_sample
 from lodestar.functions.keyed_random import keyed_seed, keyed_uniform
+from lodestar.functions.lineage import materialize
 from lodestar.functions.ordering import running_totals
 
 EXP = "experiment_id"
 DEFAULT_ALPHA = 0.5
+_BLOCKS_AHEAD = 15  # of each arm's rewards, in a round of a replay
 
 
 def experiment_arms(pulls: DataFrame, configured: DataFrame | None = None) -> DataFrame:
@@ -264,19 +266,39 @@ def policy_replay(pulls: DataFrame, experiments: DataFrame, c: float = 16.0, see
 
     An arm's k-th play yields its k-th logged reward, and a replay ends when the
     chosen arm has none left. Experiments without pulls have no arms and no rows.
-    The rewards are packed in blocks of steps first, so the task that replays an
-    experiment holds one byte for each of its pulls.
+    Each arm's rewards are packed in blocks of ``block_size`` plays. A round
+    replays every experiment on the next few blocks of each arm and keeps plays,
+    reward sums and random state for the next one, so what a task holds does not
+    grow with an experiment's pulls.
     """
-    entry = F.struct("step", "event_id", F.col("reward").cast("int").cast("string").alias("reward"))
-    packed = (pulls.groupBy(EXP, "arm", F.floor(F.col("step") / block_size).alias("block"))
-              .agg(F.array_join(F.array_sort(F.collect_list(entry))["reward"], "").alias("rewards")))
-    settings = experiments.select(EXP, "ucb_alpha")
-    runs = (packed.join(settings, EXP, "left")
-            .withColumn("ucb_alpha", F.coalesce("ucb_alpha", F.lit(float(default_alpha))))
-            .withColumn("policy", F.explode(F.array(*[F.lit(p) for p in replay.POLICIES]))))
-    return runs.groupBy(EXP, "policy").applyInPandas(
-        lambda run: replay.replay_experiment(run, c, seed),
-        "experiment_id BIGINT, policy STRING, n_played BIGINT, mean_reward DOUBLE")
+    entry = F.struct("t", F.col("reward").cast("int").cast("string").alias("reward"))
+    packed = materialize(
+        running_totals(pulls, [EXP, "arm"], "step", [], ["event_id"])
+        .groupBy(EXP, "arm", F.floor((F.col("t") - 1) / block_size).alias("block"))
+        .agg(F.array_join(F.array_sort(F.collect_list(entry))["reward"], "").alias("rewards")))
+    totals = packed.groupBy(EXP, "arm").agg(F.sum(F.length("rewards")).alias("total"))
+    arms = totals.groupBy(EXP).agg(F.array_sort(F.collect_list(F.struct("arm", "total"))).alias("_arms"))
+    none = F.transform("_arms", lambda _: F.lit(0).cast("long"))
+    state = materialize(
+        arms.join(experiments.select(EXP, "ucb_alpha"), EXP, "left")
+        .select(EXP, F.explode(F.array(*[F.lit(p) for p in replay.POLICIES])).alias("policy"),
+                F.coalesce("ucb_alpha", F.lit(float(default_alpha))).alias("ucb_alpha"),
+                F.col("_arms.arm").alias("arms"), F.col("_arms.total").alias("totals"),
+                none.alias("plays"), none.alias("sums"), F.lit("").alias("draws"), F.lit(True).alias("running")))
+    schema = ", ".join(f"{name} {kind}" for name, kind in state.dtypes)
+    while not (running := state.where("running")).isEmpty():
+        block = F.floor(F.col("_arm.plays") / block_size)
+        wanted = (running.select(EXP, "policy", F.explode(F.arrays_zip("arms", "plays")).alias("_arm"))
+                  .select(EXP, "policy", F.col("_arm.arms").alias("arm"),
+                          F.explode(F.sequence(block, block + _BLOCKS_AHEAD)).alias("block")))
+        rewards = (wanted.join(packed, [EXP, "arm", "block"])
+                   .select(F.col(EXP).alias("_of"), F.col("policy").alias("_by"), "arm", "block", "rewards")
+                   .groupBy("_of", "_by"))
+        after = running.groupBy(EXP, "policy").cogroup(rewards).applyInPandas(
+            lambda run, found: replay.continue_replay(run, found, block_size, c, seed), schema)
+        state = materialize(after.union(state.where("NOT running")))
+    n_played, total = (F.aggregate(name, F.lit(0).cast("long"), lambda a, b: a + b) for name in ("plays", "sums"))
+    return state.select(EXP, "policy", n_played.alias("n_played"), (total / n_played).alias("mean_reward"))
 
 
 def next_arm(pulls: DataFrame, configured: DataFrame | None, experiments: DataFrame,

@@ -228,3 +228,19 @@ def test_policy_replay(spark, pulls):
         assert set(got) == {"epsilon_greedy", "ucb1", "thompson"}
         assert (got["ucb1"].n_played, got["ucb1"].mean_reward) == (8, 0.5)
         assert all(4 <= r.n_played <= 8 for r in got.values())
+
+
+def test_replay_in_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    pulls = _made_up_pulls(spark, {1: [(int(a), float(r)) for a, r in zip(rng.integers(1, 4, 150), rng.integers(0, 2, 150))],
+                                   2: [(1, 1.0)] * 40})
+    experiments = spark.createDataFrame([(1, 0.3)], "experiment_id BIGINT, ucb_alpha DOUBLE")
+    whole = sorted(bd.policy_replay(pulls, experiments).collect())
+    assert [r.n_played for r in whole if r.experiment_id == 2] == [40] * 3
+
+    def watched(state, packed, *settings, work=bd.replay.continue_replay):
+        assert packed["rewards"].str.len().sum() <= 3 * 16 * 2  # arms, blocks and plays in a block
+        return work(state, packed, *settings)
+
+    monkeypatch.setattr(bd.replay, "continue_replay", watched)
+    assert sorted(bd.policy_replay(pulls, experiments, block_size=2).collect()) == whole
