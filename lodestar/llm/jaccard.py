@@ -157,9 +157,6 @@ class CountTree:
 def link(sets: list[np.ndarray], like: Likeness) -> np.ndarray:
     """For each set the smallest index that it is linked to, directly or through others of the list."""
     group = np.arange(len(sets))
-    if len(sets) == 2:
-        overlap = len(np.intersect1d(*sets, assume_unique=True))
-        return np.zeros(2, np.int64) if overlap >= like.least_overlap(len(sets[0]) + len(sets[1])) else group
     sizes = np.array([len(s) for s in sets])
     ends = np.cumsum(sizes)
     distinct, element = np.unique(np.concatenate(sets), return_inverse=True)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lodestar.llm import jaccard, repeats, substrings, suffixes
@@ -72,3 +73,20 @@ def test_odd_rows(odd_docs):
     empty = odd_docs.limit(0)
     assert [f(empty).count() for f in (substrings.drop_repeated_passages, suffixes.drop_repeated_bytes,
                                        jaccard.join_similar)] == [0, 0, 0]
+
+
+def test_two_sets_are_compared_through_the_tree(monkeypatch):
+    asked = []
+
+    def candidates(tree, point, like, work=jaccard.CountTree.candidates):
+        asked.append(work(tree, point, like).tolist())
+        return np.array(asked[-1], np.int64)
+
+    monkeypatch.setattr(jaccard.CountTree, "candidates", candidates)
+    like, first = jaccard.Likeness(5, 80), np.arange(90, dtype=np.uint64)
+    for shift, linked in ((10, True), (11, False), (90, False)):  # 80 of 100, 79 of 101 and none in common
+        assert jaccard.link([first, first + np.uint64(shift)], like).tolist() == [0, 0 if linked else 1]
+    assert len(asked) == 6
+    first = np.arange(0, 32 * 90, 32, dtype=np.uint64)
+    assert jaccard.link([first, first + np.uint64(1)], like).tolist() == [0, 1]
+    assert asked[-2:] == [[0], [1]]  # the group counts rule the pair out
