@@ -10,9 +10,10 @@ import os
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lodestar.llm import chat, decontaminate, jaccard, licenses, lines, packing, quality, substrings, suffixes, tokens
+from lodestar.llm import (chat, compression, decontaminate, divergence, jaccard, licenses, lines, manifest, packing, quality,
+                          substrings, suffixes, tokens)
 from lodestar.llm.corpus import read
 from lodestar.session import ship_package
 
@@ -76,6 +77,37 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file(), capacity=1024, end_id=2)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is labelled good; every fifth document is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
+    model = compression.learn_classifier(docs, labels.where(~held_out))
+    return compression.classify(docs, model, threshold=0.3).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents by language, and whether each proof holds for a copy in which some rows were altered.
+
+    In the copy, ``n_chars`` of the documents whose id has a CRC-32 that 7 divides is one too large.
+    """
+    docs = read(spark, data_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(altered, leaf(F.col("n_chars") + 1)).alias("altered"))
+    proven = manifest.build_manifest(leaves).withColumn("folded_root", manifest.fold(F.coalesce("altered", "leaf"), F.col("path")))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's difference from the other sources of its language, and the ten terms that set it apart."""
+    return divergence.audit_sources(read(spark, data_dir, "documents"), min_docs=10, top=10)
+
+
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Turns and loss text of formatted conversations, read back from the formatted strings.
 
