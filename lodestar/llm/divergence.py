@@ -14,13 +14,15 @@ weight, and only the terms of the winning cells are named.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lodestar.functions.lineage import broadcast_if_small, materialize
-from lodestar.llm.corpus import ascii_lower, let
+from lodestar.llm.words import slices
 from lodestar.session import ship_package
 
 #: Terms are runs of ASCII letters and non-ASCII characters; this is what stands between them.
@@ -33,15 +35,39 @@ _DENSE = 4_000_000  # cells of the table that it makes of them
 _BLOCK = 256  # sources that a task compares with all others
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, n_docs): occurrences of each term and how many documents have it."""
-    def counted(words: Column, n: int, n_docs: int) -> Column:
-        return F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(n).alias("n"), F.lit(n_docs).alias("n_docs")))
+def _count_terms(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """(lang, source, term, n, n_docs) of some documents."""
+    words = pc.split_pattern_regex(pc.ascii_lower(docs.column("text")), BETWEEN_TERMS)
+    doc, term = pc.list_parent_indices(words).to_numpy(), words.flatten().dictionary_encode()
+    langs, sources = (docs.column(c).dictionary_encode() for c in ("lang", "source"))
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    n_terms = max(len(term.dictionary), 1)
+    each, times = np.unique(doc.astype(np.int64) * n_terms + term.indices.to_numpy(), return_counts=True)
+    keys, which = np.unique(group[each // n_terms] * n_terms + each % n_terms, return_inverse=True)
+    owner = keys // n_terms
+    found = pa.RecordBatch.from_arrays([
+        langs.dictionary.take(pa.array(owner // len(sources.dictionary))), sources.dictionary.take(pa.array(owner % len(sources.dictionary))),
+        term.dictionary.take(pa.array(keys % n_terms)), pa.array(np.bincount(which, times, len(keys)).astype(np.int64)),
+        pa.array(np.bincount(which, minlength=len(keys)))], ["lang", "source", "term", "n", "n_docs"])
+    return found.filter(pc.not_equal(found.column("term"), ""))
+
+
+def shared_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, source, term, n, total) for the terms that at least ``min_docs`` documents of a language have.
+
+    ``n`` are the occurrences in the source, ``total`` those in the language. Tasks
+    count before they send anything, and one shuffle serves all further counting.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 16_000_000):
+                yield _count_terms(part)
 
-    words = F.filter(F.split(ascii_lower(F.col("text")), BETWEEN_TERMS), lambda w: w != "")
-    each = let(words, lambda w: F.concat(counted(w, 1, 0), counted(F.array_distinct(w), 0, 1)))
-    return (docs.select("lang", "source", F.inline(each)).groupBy("lang", "source", "term")
-            .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
+    everywhere = Window.partitionBy("lang", "term")
+    return (docs.mapInArrow(run, "lang string, source string, term string, n bigint, n_docs bigint")
+            .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+            .withColumns({"total": F.sum("n").over(everywhere), "n_docs": F.sum("n_docs").over(everywhere)})
+            .where(F.col("n_docs") >= min_docs).drop("n_docs"))
 
 
 def share(count: Column, size: Column, n_terms: Column) -> Column:
@@ -135,10 +161,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFra
     """
     ship_package(docs.sparkSession)
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = materialize(term_counts(docs))
-    kept = (counts.groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("n_docs").alias("d"))
-            .where(F.col("d") >= min_docs).drop("d"))
-    terms = materialize(counts.drop("n_docs").join(kept, ["lang", "term"]))
+    terms = materialize(shared_terms(docs, min_docs))
     sizes = terms.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     langs = (terms.groupBy("lang", "term").agg(F.first("total").alias("total"))
              .groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("total").alias("lang_size")))
