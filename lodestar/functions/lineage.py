@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lodestar.session import checkpoint_root
+from lodestar.session import checkpoint_root, scratch_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -18,6 +18,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, read again.
+
+    For loops of joins: a checkpoint keeps what the optimizer knows about its
+    columns, which doubles with every renamed copy that a round joins, until
+    planning takes longer than the work. A table starts afresh.
+    """
+    path = scratch_folder(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when a count proves it has at most ``max_rows``.
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodestar.functions.lineage import materialize
+from lodestar.operators import bridges, communities, cores, reach, triangles
 from lodestar.operators import components as cc
-from lodestar.operators import cores
 from lodestar.operators import graph as g
 from lodestar.operators import pagerank as pr
 from lodestar.operators import peeling
 from lodestar.operators import sweep
 from lodestar.session import scratch_folder
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import read_files, read_table, table_path
 
 EPSILON = 0.1
 CELEBRITY_SEEDS = tuple(range(1, 9))
@@ -260,3 +259,34 @@ def seed_community_sweep_job(spark: SparkSession, data_dir: str, seed: int = 1,
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core number of every user: how deep they sit in the dense part of the friendship graph."""
     return cores.core_numbers(friendship_graph(spark, data_dir))
+
+
+def triangle_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of each user's friends are friends too, as a number and as a share."""
+    return triangles.triangle_clustering(friendship_graph(spark, data_dir))
+
+
+def friendship_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friendships whose loss would split a group, with the size of the part cut off."""
+    return bridges.friendship_bridges(friendship_graph(spark, data_dir).edges)
+
+
+def reach_by_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other users each user reaches within one to six steps of friendship."""
+    return reach.reach_by_hops(friendship_graph(spark, data_dir))
+
+
+def modularity_communities(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           pattern: str = "*.parquet") -> DataFrame:
+    """One community for every user, from the arc files whose names match ``pattern``.
+
+    Written under ``out_dir``: ``communities``, which is returned, and
+    ``community_ties`` with the members of each community, the edges inside and those leaving it.
+    """
+    out = out_dir or scratch_folder(spark, "communities")
+    graph = g.simple_graph(read_files(spark, "friend_arcs", [table_path(data_dir, "friend_arcs")], pattern))
+    graph = g.Graph(materialize(graph.vertices), materialize(graph.edges))
+    communities.modularity_communities(graph).write.mode("overwrite").parquet(f"{out}/communities")
+    stored = spark.read.parquet(f"{out}/communities")
+    communities.community_ties(graph.edges, stored).write.mode("overwrite").parquet(f"{out}/community_ties")
+    return stored
