@@ -23,14 +23,19 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, functions as F
 
-from lodestar.functions.lineage import materialize, materialize_partitioned
+from lodestar.functions.lineage import broadcast_if_small, materialize, materialize_partitioned
+from lodestar.operators.components import connected_components
 from lodestar.operators.graph import Graph, edge_ends, vertex_degrees
 
 
+MAX_BROADCAST_SEEDS = 1_000_000
+
+
 @dataclass
 class SolveResult:
     scores: DataFrame   # (seed, id, score)
     iterations: int
+    complete: bool = True  # whether the mass has reached every vertex that it can reach
 
 
 def chebyshev_coefficients(lo: float, hi: float) -> Iterator[tuple[float, float]]:
@@ -97,7 +102,6 @@ def _round(state: DataFrame, fan_out: DataFrame, salts: DataFrame | None, c: flo
                           .alias("salt")))
     sent = (spread.join(fan_out, (spread["id"] == fan_out["src"])
                         & (spread["salt"] == fan_out["salt"]))
-            .where(keep | (F.col("x") != 0.0))
             .select("seed", F.col("dst").alias("id"),
                     F.when(keep, F.col("b")).otherwise(0.0).alias("b"),
                     F.when(keep, F.col("x")).otherwise(0.0).alias("x"),
@@ -113,17 +117,19 @@ def _round(state: DataFrame, fan_out: DataFrame, salts: DataFrame | None, c: flo
 
 def solve_restart_system(arcs: DataFrame, restart: DataFrame, c: float,
                          spectrum: tuple[float, float], rtol: float = 1e-10,
-                         patience: int = 5, rounds_per_job: int = 8) -> SolveResult:
+                         atol: float = 1e-15, patience: int = 5, rounds_per_job: int = 8) -> SolveResult:
     """Solve ``x = b + c W x`` for every seed.
 
     ``arcs``: (src, dst, weight); ``restart``: (seed, id, b). Rows only appear
     for vertices the mass has reached, so each seed's work stays inside its
     component. ``rounds_per_job`` rounds are planned together and then
     materialized as a reliable checkpoint, where convergence is tested: every
-    row's residual must be within ``rtol`` of its value. There is no limit on
-    rounds, since mass moves one arc a round; when for ``patience`` jobs in a row
-    no new vertex is reached and neither the residuals nor the number of
-    unresolved rows shrink, the solve fails rather than return a part of the result.
+    row's residual must be within ``rtol`` of its value or below ``atol``. Mass moves
+    one arc a round and fades on the way, so in a deep graph the solve ends before
+    the last vertices are reached; ``complete`` is false then, and their scores are
+    0 but for less than ``atol``. When for ``patience`` jobs in a row no new vertex is
+    reached and neither the residuals nor the number of unresolved rows shrink, the
+    solve fails rather than return a part of the result.
     """
     lo, hi = spectrum
     coefficients = chebyshev_coefficients(lo, hi)
@@ -131,17 +137,18 @@ def solve_restart_system(arcs: DataFrame, restart: DataFrame, c: float,
     state = materialize(restart.groupBy("seed", "id").agg(F.sum("b").cast("double").alias("b"))
                         .select("seed", "id", "b", F.lit(0.0).alias("x"), F.lit(0.0).alias("p"),
                                 F.lit(1.0).alias("r")))
-    best, stalled, it = (0, float("inf"), float("inf")), 0, 0
+    best, stalled, it, reached = (0, float("inf"), float("inf")), 0, 0, 0
     while True:
         for alpha, beta in islice(coefficients, rounds_per_job):
             state = _round(state, fan_out, salts, c, alpha, beta)
             it += 1
         state = materialize(state)
         rows, unresolved, residual = state.agg(
-            F.count(F.lit(1)), F.count_if(F.abs("r") > F.lit(rtol) * F.abs("x")),
+            F.count(F.lit(1)), F.count_if(F.abs("r") > F.greatest(F.lit(rtol) * F.abs("x"), F.lit(atol))),
             F.coalesce(F.max(F.abs("r")), F.lit(0.0))).first()
         if unresolved == 0:
-            return SolveResult(state.select("seed", "id", F.col("x").alias("score")), it)
+            return SolveResult(state.select("seed", "id", F.col("x").alias("score")), it, rows == reached)
+        reached = rows
         better = rows > best[0] or unresolved < best[1] or residual < best[2]
         stalled = 0 if better else stalled + 1
         if stalled >= patience:
@@ -158,6 +165,14 @@ def random_walk_arcs(graph: Graph) -> DataFrame:
                     (F.lit(1.0) / F.col("d")).alias("weight")))
 
 
+def _with_unreached(graph: Graph, seeds: DataFrame, scores: DataFrame) -> DataFrame:
+    """``scores`` with a score of 0 for the vertices of each seed's component that have none."""
+    labels = connected_components(graph)
+    parts = materialize(seeds.join(labels.withColumnRenamed("id", "seed"), "seed"))
+    members = labels.join(broadcast_if_small(parts, MAX_BROADCAST_SEEDS), "component").select("seed", "id", F.lit(0.0).alias("score"))
+    return materialize(scores.unionByName(members).groupBy("seed", "id").agg(F.sum("score").alias("score")))
+
+
 def personalized_pagerank(graph: Graph, seeds: DataFrame, damping: float = 0.85,
                           rtol: float = 1e-10) -> SolveResult:
     """Scores of ``p = (1-d) e_seed + d A D^-1 p`` for each seed in ``seeds(seed)``.
@@ -170,6 +185,8 @@ def personalized_pagerank(graph: Graph, seeds: DataFrame, damping: float = 0.85,
     restart = known.select("seed", F.col("seed").alias("id"), F.lit(1.0 - damping).alias("b"))
     solved = solve_restart_system(random_walk_arcs(graph), restart, damping,
                                   (1.0 - damping, 1.0 + damping), rtol)
+    if not solved.complete:
+        solved.scores = _with_unreached(graph, known, solved.scores)
     # Normalize per seed: an edgeless seed keeps its restart mass only, and the
     # sum of a converged solution is 1 up to rounding.
     totals = solved.scores.groupBy("seed").agg(F.sum("score").alias("_total"))

@@ -6,7 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lodestar.functions.lineage import broadcast_if_small
 from lodestar.operators import bandits as bd
+from lodestar.operators import outcomes as oc
 from lodestar.session import scratch_folder
 from lodestar.sources import pulls as pl
 from lodestar.sources.tables import read_table
@@ -150,6 +152,19 @@ FROM k WHERE min_n >= 1
 """
 
 
+REWARD_SHIFTS_SQL = f"""
+WITH r AS (SELECT experiment_id, arm, step, event_id, reward::BIGINT AS reward, count(*) OVER a AS n, sum(reward) OVER a AS won,
+                  row_number() OVER o - 1 AS k, sum(reward) OVER o - reward AS before FROM ({PULLS_SQL}) p
+           WINDOW a AS (PARTITION BY experiment_id, arm), o AS (PARTITION BY experiment_id, arm ORDER BY step, event_id)),
+d AS (SELECT *, abs(n * before - k * won) AS distance FROM r WHERE k > 0 AND won > 0 AND won < n),
+b AS (SELECT *, row_number() OVER (PARTITION BY experiment_id, arm ORDER BY distance DESC, k) AS nth FROM d)
+SELECT experiment_id, arm, n::BIGINT AS n_played, step AS change_step, before / k AS mean_before,
+       (won - before) / (n - k) AS mean_after, distance / sqrt(n * won * (n - won)) AS statistic,
+       distance / sqrt(n * won * (n - won)) > 1.358 AS shifted
+FROM b WHERE nth = 1
+"""
+
+
 def pull_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pull_log")
 
@@ -314,3 +329,23 @@ def policy_replay_job(spark: SparkSession, data_dir: str, c: float = EPSILON_C,
                       seed: int = SEED) -> DataFrame:
     """Plays and mean reward of each policy replayed on the logged rewards of every experiment."""
     return bd.policy_replay(rewarded(spark, data_dir), experiments(spark, data_dir), c, seed)
+
+
+def outcome_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five quantiles of the raw outcomes of every arm, to judge the threshold that makes rewards of them.
+
+    Written under ``out_dir``: ``sketches``, one for each arm, and
+    ``policy_quantiles``, the same quantiles over all pulls of a policy's experiments, merged from them.
+    """
+    out = out_dir or scratch_folder(spark, "outcome_quantiles")
+    pulls = pl.distinct_pulls(pull_log(spark, data_dir)).where(F.col("outcome").isNotNull())
+    policies = broadcast_if_small(experiments(spark, data_dir).select(bd.EXP, "policy"), oc.MAX_BROADCAST_ARMS)
+    oc.outcome_sketches(pulls).join(policies, bd.EXP, "left").write.mode("overwrite").parquet(f"{out}/sketches")
+    sketches = spark.read.parquet(f"{out}/sketches")
+    oc.with_quantiles(oc.merge_sketches(sketches, "policy")).write.mode("overwrite").parquet(f"{out}/policy_quantiles")
+    return oc.with_quantiles(sketches.select(bd.EXP, "arm", "policy", "n_played", "outcomes"))
+
+
+def reward_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each arm's share of rewards most likely shifted, and whether the shift is more than chance."""
+    return oc.change_points(rewarded(spark, data_dir))

@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodestar.functions.lineage import materialize
+from lodestar.operators import distinct
 from lodestar.operators import regression as reg
 from lodestar.operators import sketch as sk
 from lodestar.session import scratch_folder
-from lodestar.sources import feed
+from lodestar.sources import feed, text
 from lodestar.sources.tables import read_table
+from lodestar.streaming.daily import file_day
 
 log = logging.getLogger(__name__)
 
@@ -293,3 +295,22 @@ def sketch_error_model_job(spark: SparkSession, data_dir: str,
     residuals = spark.read.parquet(f"{out}/residuals")
     reg.normal_qq(residuals).write.mode("overwrite").parquet(f"{out}/qq")
     return reg.ols_summary(points)
+
+
+def distinct_items_by_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many distinct items the feed carried in every range of days.
+
+    Written under ``out_dir``: ``daily_summaries``, from which all ranges are answered.
+    """
+    out = out_dir or scratch_folder(spark, "distinct_items")
+    items = feed.valid_items(feed_lines(spark, data_dir)).select(file_day(F.col("file_name")).alias("day"), "item")
+    distinct.daily_summaries(items).write.mode("overwrite").parquet(f"{out}/daily_summaries")
+    return distinct.distinct_by_range(spark.read.parquet(f"{out}/daily_summaries"))
+
+
+def outdated_counts(spark: SparkSession, feed_dir: str, counts_dir: str) -> DataFrame:
+    """(item, published_count, feed_count, missing): items whose published count differs from the feed's gzip files."""
+    counted = feed.valid_items(text.read_feed_files(spark, feed_dir)).groupBy("item").agg(F.count(F.lit(1)).alias("feed_count"))
+    published = text.read_counts(spark, counts_dir).where("item IS NOT NULL").select("item", F.col("true_count").alias("published_count"))
+    return (counted.join(published, "item", "full").na.fill(0, ["published_count", "feed_count"]).where("published_count != feed_count")
+            .select("item", "published_count", "feed_count", (F.col("feed_count") - F.col("published_count")).alias("missing")))

@@ -17,9 +17,19 @@ from lodestar.sources import feed
 from lodestar.sources.tables import read_table, table_stream_path
 from lodestar.streaming import arms as sa
 from lodestar.streaming import daily as sd
+from lodestar.streaming import silence as sl
 from lodestar.streaming import sketch as ss
 
 
+SILENCES_SQL = """
+WITH p AS (SELECT DISTINCT experiment_id, logged_at FROM pull_log),
+g AS (SELECT experiment_id, logged_at AS silent_since,
+             lead(logged_at) OVER (PARTITION BY experiment_id ORDER BY logged_at) AS resumed_at FROM p)
+SELECT experiment_id, silent_since, resumed_at FROM g
+WHERE coalesce(resumed_at, (SELECT max(logged_at) FROM pull_log)) > silent_since + INTERVAL 24 HOUR
+"""
+
+
 def sketch_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The count-min sketch of the feed, maintained by a stream over its files."""
     out = out_dir or scratch_folder(spark, "sketch_stream")
@@ -68,3 +78,9 @@ def daily_top_items_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """The ten most frequent items of every feed day, corrected as late files land."""
     out = out_dir or scratch_folder(spark, "daily_top_items")
     return sd.run_daily_top(spark, table_stream_path(data_dir, "stream_lines"), out)
+
+
+def silent_experiments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every silence of more than 24 hours in an experiment's pulls, open ones included."""
+    out = out_dir or scratch_folder(spark, "silent_experiments")
+    return sl.run_silence_stream(spark, table_stream_path(data_dir, "pull_log"), out)

@@ -301,3 +301,10 @@ def test_core_numbers(spark):
     graph = pg.friendship_graph(spark, data_dir("odd"))
     expected = peeled_cores([r.id for r in graph.vertices.collect()], [tuple(r) for r in graph.edges.collect()])
     assert {r.id: r.core for r in cores.core_numbers(graph).collect()} == expected
+
+
+def test_pagerank_on_a_long_path(spark):
+    graph = g.simple_graph(arcs_of(spark, [(k, k + 1) for k in range(1, 2000)] + [(5000, 5001)]))
+    scores = {r.id: r.score for r in pr.personalized_pagerank(graph, spark.createDataFrame([(1,)], "seed BIGINT")).scores.collect()}
+    assert scores.keys() == set(range(1, 2001)) and sum(scores.values()) == pytest.approx(1.0)
+    assert scores[1] > 0.15 and scores[2000] < 1e-12
