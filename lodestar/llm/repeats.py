@@ -145,19 +145,19 @@ def _runs_covered(starts: np.ndarray, length: int) -> list[dict]:
     return [{"start": int(a), "end": int(b) + length} for a, b in zip(firsts, lasts)]
 
 
-def _search_shards(segments: DataFrame, windows: Windows, search: Search, shard_bytes: int) -> DataFrame:
+def _search_shards(segments: DataFrame, windows: Windows, search: Search, shard_bytes: int, skip_copies: bool) -> DataFrame:
     """For each distinct segment the runs of its units that stand elsewhere too.
 
     Rows arrive ordered by route; whole routes are gathered into an index of
     about ``shard_bytes``. A segment that is there more than once and is alone
-    in its route is repeated from end to end, so it has nothing to be searched for.
+    in its route is repeated from end to end; with ``skip_copies`` it is not searched for.
     """
     kind = pa.schema([("seen", pa.int64()), ("repeated", _SPANS)])
 
     def answer(rows: list[tuple]) -> pa.RecordBatch:
         routes = Counter(r[0] for r in rows)
-        copies = [r for r in rows if r[4] > 1 and (r[2] or routes[r[0]] == 1)]
-        plain = [r for r in rows if not r[2] and (r[4] == 1 or routes[r[0]] > 1)]
+        copies = [r for r in rows if r[4] > 1 and (r[2] or skip_copies and routes[r[0]] == 1)]
+        plain = [r for r in rows if not r[2] and (r[4] == 1 or not skip_copies or routes[r[0]] > 1)]
         found = search([r[3] for r in plain], np.array([r[4] > 1 for r in plain], bool)) if plain else []
         spans = [(r[1], _runs_covered(s, windows.length)) for r, s in zip(plain, found)]
         spans += [(r[1], [{"start": 0, "end": windows.length if r[2] else windows.count(r[3])}]) for r in copies]
@@ -181,7 +181,7 @@ def _search_shards(segments: DataFrame, windows: Windows, search: Search, shard_
 
 
 def repeated_runs(docs: DataFrame, windows: Windows, search: Search, crowd: int = 20_000,
-                  shard_bytes: int = 3_000_000) -> DataFrame:
+                  shard_bytes: int = 3_000_000, skip_copies: bool = False) -> DataFrame:
     """Runs of units of each document that are covered by windows which also start elsewhere.
 
     ``docs`` comes from ``keyed``; its other columns travel along, so that a later
@@ -196,16 +196,16 @@ def repeated_runs(docs: DataFrame, windows: Windows, search: Search, crowd: int
     shared = materialize(routes.groupBy("route").agg(F.count(F.lit(1)).alias("n"), F.bool_or("itself").alias("itself"))
                          .where("n > 1 OR itself").select("route", (F.col("n") > crowd).alias("crowded")))
     runs = routes.drop("itself").join(shared, "route").groupBy("_key").agg(
-        F.collect_list(F.struct("first", "n", "route", "crowded")).alias("_runs"))
+        F.collect_set(F.struct("first", "n", "route", "crowded")).alias("_runs"))  # rows that repeat a document have the same runs
     segments = _segments(docs.join(runs, "_key"), windows).withColumn("seen", F.xxhash64("content", "hashed"))
     distinct = (segments.drop("_key", "first").repartition("route")  # one shuffle serves the count and the search
                 .groupBy("route", "seen", "hashed", "content").agg(F.count(F.lit(1)).alias("n"))
                 .sortWithinPartitions("route"))
-    found = _search_shards(distinct, windows, search, shard_bytes)
+    found = _search_shards(distinct, windows, search, shard_bytes, skip_copies)
     moved = F.transform("repeated", lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
                                                        (r["end"] + F.col("first")).alias("end")))
     return (segments.select("_key", "first", "seen").join(found, "seen")
-            .groupBy("_key").agg(F.flatten(F.collect_list(moved)).alias("_repeated")))
+            .groupBy("_key").agg(F.flatten(F.collect_set(moved)).alias("_repeated")))
 
 
 def keyed(docs: DataFrame) -> DataFrame:

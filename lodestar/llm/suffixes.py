@@ -87,7 +87,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     """
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     docs = keyed(docs.drop(*added))
-    runs = repeated_runs(docs, Windows("bytes", window, 32), search_bytes(window))
+    runs = repeated_runs(docs, Windows("bytes", window, 32), search_bytes(window), skip_copies=True)
     kind = pa.struct([("kept", pa.binary()), *[(c, pa.int64()) for c in added[1:]]])
 
     @F.arrow_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")

@@ -38,6 +38,14 @@ def test_byte_strings(docs, documents):
         assert got[i].n_spans == len(re.findall("1+", "".join("01"[g] for g in gone)))
 
 
+def test_many_equal_rows(spark):
+    text = " ".join(f"v{k}" for k in range(120))
+    same = spark.createDataFrame([(7, text)] * 2000 + [(None, text)] * 1000 + [(8, text[:-1] + "x y z")], "doc_id BIGINT, text STRING").repartition(4)
+    rows = substrings.drop_repeated_passages(same, window=35).collect()
+    assert len(rows) == 3001 and Counter((r.n_words, r.n_removed) for r in rows) == {(120, 120): 3000, (122, 119): 1}
+    assert {(r.n_bytes, r.n_removed) for r in suffixes.drop_repeated_bytes(same.where("doc_id = 7"), window=400).collect()} == {(len(text), len(text))}
+
+
 def test_crowded_routes_give_the_same_runs(docs):
     windows, search = repeats.Windows("words", 12, 8), substrings.search_words(12)
     keyed = repeats.keyed(docs).select("_key", "text")
