@@ -23,8 +23,9 @@ MAX_BROADCAST_COMMUNITIES = 1_000_000
 
 
 def _moved(ends: DataFrame, state: DataFrame, small: bool, twice_m: float, turn: int) -> DataFrame:
-    """One round: (id, k, community, moved) from ``ends(id, other, w)`` and ``state(id, k, community)``.
+    """One round: (id, k, community, better) from ``ends(id, other, w)`` and ``state(id, k, community)``.
 
+    ``better`` tells whether another community suits a vertex better, also if it waits in this round.
     ``small`` says that the vertices, and so the communities, are few enough to broadcast.
     """
     totals = state.groupBy("community").agg(F.sum("k").alias("total"))
@@ -39,44 +40,46 @@ def _moved(ends: DataFrame, state: DataFrame, small: bool, twice_m: float, turn:
     best = options.groupBy("id").agg(F.first("k").alias("k"), F.first("own").alias("own"),
                                      F.max(F.struct(gain.alias("gain"), (-F.col("community")).alias("c"))).alias("best"),
                                      F.max(F.when(F.col("community") == F.col("own"), gain)).alias("now"))
-    goes = (F.col("best.gain") > F.col("now")) & (F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0)
-    return best.select("id", "k", F.when(goes, -F.col("best.c")).otherwise(F.col("own")).alias("community"), goes.alias("moved"))
+    better = F.col("best.gain") > F.col("now")
+    goes = better & (F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0)
+    return best.select("id", "k", F.when(goes, -F.col("best.c")).otherwise(F.col("own")).alias("community"), better.alias("better"))
 
 
-def _settle(ends: DataFrame, state: DataFrame, n: int, twice_m: float, max_rounds: int, least_moves: float) -> DataFrame:
-    """Rounds of moves until one moves no more than the share ``least_moves`` of the ``n`` vertices."""
-    for turn in range(1, max_rounds + 1):
+def _settle(ends: DataFrame, state: DataFrame, n: int, twice_m: float, max_rounds: int, least_moves: float,
+            first_turn: int) -> tuple[DataFrame, int]:
+    """Rounds of moves until no more than the share ``least_moves`` of the ``n`` vertices gain from one; also how many still did."""
+    for turn in range(first_turn, first_turn + max_rounds):
         moved = written(_moved(ends, state, n <= MAX_BROADCAST_COMMUNITIES, twice_m, turn))
         state = moved.select("id", "k", "community")
-        if moved.where("moved").count() <= least_moves * n:
+        n_better = moved.where("better").count()
+        if n_better <= least_moves * n:
             break
-    log.info("moves settled after %d rounds on %d vertices", turn, n)
-    return state
+    log.info("moves settled after %d rounds on %d vertices", turn - first_turn + 1, n)
+    return state, n_better
 
 
 def modularity_communities(graph: Graph, max_rounds: int = 12, least_moves: float = 0.1) -> DataFrame:
     """(id, community): every vertex with the smallest id of its community.
 
     Each community is connected by edges among its members; an isolated vertex is alone.
-    The moves on a graph end with a round in which no more than the share
-    ``least_moves`` of its vertices move, or after ``max_rounds``: what they leave undone, the
-    smaller graph does in fewer steps.
+    The moves on a graph end when no more than the share ``least_moves`` of its vertices
+    gain from one, or after ``max_rounds``: what they leave undone, the smaller graph
+    does in fewer steps. All is done when no vertex gains from a move.
     """
     edges, vertices = materialize(graph.edges.select("src", "dst")), materialize(graph.vertices.select("id"))
     twice_m = 2.0 * edges.count()
     ends = materialize(edge_ends(edges).withColumn("w", F.lit(1.0)))
     member = ends.groupBy("id").agg(F.sum("w").alias("k")).select("id", F.col("id").alias("node"))
     state = materialize(ends.groupBy("id").agg(F.sum("w").alias("k")).select("id", "k", F.col("id").alias("community")))
-    n = state.count()
-    while n:
-        settled = _settle(ends, state, n, twice_m, max_rounds, least_moves)
+    n, n_better, levels, stuck = state.count(), 1, 0, False
+    while n and n_better and not stuck and levels < 40:
+        settled, n_better = _settle(ends, state, n, twice_m, max_rounds, least_moves, levels * max_rounds)
         to = settled.select(F.col("id").alias("node"), "community")
         member = written(member.join(to, "node").select("id", F.col("community").alias("node")))
         state = written(settled.groupBy("community").agg(F.sum("k").alias("k"))
                             .select(F.col("community").alias("id"), "k", "community"))
-        before, n = n, state.count()
-        if n == before:
-            break
+        before, n, levels = n, state.count(), levels + 1
+        stuck = n == before and n_better > least_moves * n
         # links inside a new vertex don't matter for its moves, only for its weight k
         ends = written(ends.join(settled.select("id", F.col("community").alias("a")), "id")
                            .join(settled.select(F.col("id").alias("other"), F.col("community").alias("b")), "other")
