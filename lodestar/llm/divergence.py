@@ -56,18 +56,19 @@ def shared_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """(lang, source, term, n, total) for the terms that at least ``min_docs`` documents of a language have.
 
     ``n`` are the occurrences in the source, ``total`` those in the language. Tasks
-    count before they send anything, and one shuffle serves all further counting.
+    count before they store anything, and rare terms, which are most, go before
+    sources are counted.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 16_000_000):
                 yield _count_terms(part)
 
-    everywhere = Window.partitionBy("lang", "term")
-    return (docs.mapInArrow(run, "lang string, source string, term string, n bigint, n_docs bigint")
-            .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-            .withColumns({"total": F.sum("n").over(everywhere), "n_docs": F.sum("n_docs").over(everywhere)})
-            .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    counted = materialize(docs.mapInArrow(run, "lang string, source string, term string, n bigint, n_docs bigint"))
+    kept = materialize(counted.groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("n_docs").alias("n_docs"))
+                       .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    return (counted.drop("n_docs").join(broadcast_if_small(kept, MAX_BROADCAST_ROWS), ["lang", "term"])
+            .groupBy("lang", "source", "term", "total").agg(F.sum("n").alias("n")))
 
 
 def share(count: Column, size: Column, n_terms: Column) -> Column:
