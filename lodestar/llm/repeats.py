@@ -5,15 +5,14 @@ routed by the smallest fingerprint among the short runs of units in it, so
 equal windows always have the same route, and neighbouring windows mostly share
 one and travel together as a segment. Routes that occur once are dropped, equal
 segments of a route are merged, and what is left of it meets in one shard, where
-a text index finds the repeated windows.
+a text index finds the repeated windows. A run that very many different segments
+have, such as a common phrase, would crowd a shard; these segments are routed again by longer runs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from hashlib import blake2b
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` units, routed by runs of ``gram`` units (a power of two)."""
+    """Windows of ``length`` units, routed by runs of ``gram`` units."""
 
     unit: str  # "words" or "bytes"
     length: int
@@ -46,18 +45,17 @@ class Windows:
         data, bounds = text_buffer(texts)
         return mix(np.arange(1, 257, dtype=np.uint64))[data], bounds
 
-    def cut(self, text: str) -> Callable[[int, int], bytes]:
+    def longer(self) -> Windows:
+        """The same windows, routed by runs twice as long."""
+        return replace(self, gram=min(2 * self.gram, self.length))
+
+    def cut(self, data: bytes) -> Callable[[int, int], bytes]:
         """A function that gives the content of a run of units; words are joined by one space."""
-        data = text.encode()
         if self.unit == "bytes":
             return lambda start, end: data[start:end]
         words = data.split()
         return lambda start, end: b" ".join(words[start:end])
 
-    def count(self, content: bytes) -> int:
-        """How many units a run that ``cut`` gave has."""
-        return len(content) if self.unit == "bytes" else content.count(b" ") + 1
-
 
 def _route(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, ...]:
     """Runs of windows with one route: text, first window, how many windows, route, whether it may repeat itself.
@@ -70,8 +68,9 @@ def _route(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.int64),) * 5
     grams, width = prints, 1
     while width < windows.gram:
-        grams = grams[:-width] * np.uint64(pow(0x9E3779B97F4A7C15, width, 2**64)) + grams[width:]
-        width *= 2
+        step = min(width, windows.gram - width)  # the halves of the last run overlap unless it is a power of two
+        grams = grams[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, width, 2**64)) + grams[step:]
+        width += step
     grams = mix(grams)
     low = np.uint64(2**32 - 1)
     placed = grams & ~low | np.arange(len(grams), dtype=np.uint64)  # the first of equal ones is the smallest
@@ -113,8 +112,8 @@ def _routes(docs: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _segments(docs: DataFrame, windows: Windows) -> DataFrame:
-    """The content of each run in ``_runs``; of a crowded route one hash for each window instead."""
-    kind = pa.schema([("_key", _KEY), ("first", pa.int32()), ("route", pa.int64()), ("hashed", pa.bool_()),
+    """The content of each run in ``_runs``."""
+    kind = pa.schema([("_key", _KEY), ("first", pa.int32()), ("route", pa.int64()), ("crowded", pa.bool_()),
                       ("content", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,18 +121,31 @@ def _segments(docs: DataFrame, windows: Windows) -> DataFrame:
             for part in slices(batch, "text", 500_000):
                 rows = []
                 for key, text, runs in zip(*(part.column(c).to_pylist() for c in ("_key", "text", "_runs"))):
-                    cut = windows.cut(text)
-                    for r in runs:
-                        if not r["crowded"]:
-                            rows.append((key, r["first"], r["route"], False, cut(r["first"], r["first"] + r["n"] + windows.length - 1)))
-                            continue
-                        for at in range(r["first"], r["first"] + r["n"]):
-                            content = blake2b(cut(at, at + windows.length), digest_size=16).digest()
-                            rows.append((key, at, int.from_bytes(content[:8], "little", signed=True), True, content))
+                    cut = windows.cut(text.encode())
+                    rows += [(key, r["first"], r["route"], r["crowded"], cut(r["first"], r["first"] + r["n"] + windows.length - 1))
+                             for r in runs]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), kind)], schema=kind)
 
-    return docs.mapInArrow(run, "_key struct<id:bigint,print:bigint>, first int, route bigint, hashed boolean, content binary")
+    return docs.mapInArrow(run, "_key struct<id:bigint,print:bigint>, first int, route bigint, crowded boolean, content binary")
+
+
+def _split(segments: DataFrame, windows: Windows) -> DataFrame:
+    """Segments (seen, content, n) cut into shorter ones by the routes of ``windows``: (whole, first, route, content, n)."""
+    kind = pa.schema([("whole", pa.int64()), ("first", pa.int32()), ("route", pa.int64()), ("content", pa.binary()),
+                      ("n", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "content", 500_000):
+                text, first, n, route, _ = _route(part.column("content"), windows)
+                cuts = [windows.cut(c) for c in part.column("content").to_pylist()]
+                content = [cuts[t](f, f + k + windows.length - 1) for t, f, k in zip(text.tolist(), first.tolist(), n.tolist())]
+                text = pa.array(text)
+                yield pa.RecordBatch.from_arrays([part.column("seen").take(text), pa.array(first, pa.int32()), pa.array(route, pa.int64()),
+                                                  pa.array(content, pa.binary()), part.column("n").take(text)], schema=kind)
+
+    return segments.mapInArrow(run, "whole bigint, first int, route bigint, content binary, n bigint")
 
 
 def _runs_covered(starts: np.ndarray, length: int) -> list[dict]:
@@ -145,51 +157,69 @@ def _runs_covered(starts: np.ndarray, length: int) -> list[dict]:
     return [{"start": int(a), "end": int(b) + length} for a, b in zip(firsts, lasts)]
 
 
-def _search_shards(segments: DataFrame, windows: Windows, search: Search, shard_bytes: int, skip_copies: bool) -> DataFrame:
-    """For each distinct segment the runs of its units that stand elsewhere too.
+def _search_shards(segments: DataFrame, windows: Windows, search: Search, shard_bytes: int) -> DataFrame:
+    """For each distinct segment (route, seen, content, n) the runs of its units that stand elsewhere too.
 
-    Rows arrive ordered by route; whole routes are gathered into an index of
-    about ``shard_bytes``. A segment that is there more than once and is alone
-    in its route is repeated from end to end; with ``skip_copies`` it is not searched for.
+    Rows arrive ordered by route; whole routes are gathered into an index of about ``shard_bytes``.
     """
     kind = pa.schema([("seen", pa.int64()), ("repeated", _SPANS)])
 
     def answer(rows: list[tuple]) -> pa.RecordBatch:
-        routes = Counter(r[0] for r in rows)
-        copies = [r for r in rows if r[4] > 1 and (r[2] or skip_copies and routes[r[0]] == 1)]
-        plain = [r for r in rows if not r[2] and (r[4] == 1 or not skip_copies or routes[r[0]] > 1)]
-        found = search([r[3] for r in plain], np.array([r[4] > 1 for r in plain], bool)) if plain else []
-        spans = [(r[1], _runs_covered(s, windows.length)) for r, s in zip(plain, found)]
-        spans += [(r[1], [{"start": 0, "end": windows.length if r[2] else windows.count(r[3])}]) for r in copies]
-        spans = [s for s in spans if s[1]]
+        found = search([r[2] for r in rows], np.array([r[3] > 1 for r in rows], bool))
+        spans = [(r[1], _runs_covered(starts, windows.length)) for r, starts in zip(rows, found) if len(starts)]
         return pa.RecordBatch.from_arrays([pa.array([s[0] for s in spans], pa.int64()),
                                            pa.array([s[1] for s in spans], _SPANS)], schema=kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("route", "seen", "hashed", "content", "n"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("route", "seen", "content", "n"))):
                 if size > shard_bytes and row[0] != rows[-1][0]:
                     yield answer(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[3])
+                size += len(row[2])
         if rows:
             yield answer(rows)
 
     return segments.mapInArrow(run, "seen bigint, repeated array<struct<start:int,end:int>>")
 
 
+def _search_crowded(segments: DataFrame, windows: Windows, search: Search, crowd: int, shard_bytes: int) -> DataFrame:
+    """Like ``_search_shards``, but routes of more than ``crowd`` distinct segments are split by longer runs until none is left.
+
+    Once a run is a whole window, a route has as many distinct segments as a window has units at most.
+    """
+    busy = segments.groupBy("route").count().where(F.col("count") > crowd).select("route")
+    busy = materialize(busy) if windows.gram < windows.length else busy.limit(0)
+    calm = segments.join(busy, "route", "left_anti").repartition("route").sortWithinPartitions("route")
+    found = _search_shards(calm.select("route", "seen", "content", "n"), windows, search, shard_bytes)
+    if windows.gram == windows.length or busy.isEmpty():
+        return found
+    parts = materialize(_split(segments.join(busy, "route", "left_semi"), windows.longer()).withColumn("seen", F.xxhash64("content")))
+    distinct = materialize(parts.groupBy("route", "seen", "content").agg(F.sum("n").alias("n")))
+    return found.unionByName(_moved(parts.select("whole", "first", "seen"), "whole",
+                                    _search_crowded(distinct, windows.longer(), search, crowd, shard_bytes))
+                             .withColumnsRenamed({"whole": "seen", "_repeated": "repeated"}))
+
+
+def _moved(places: DataFrame, owner: str, found: DataFrame) -> DataFrame:
+    """Runs found in segments as runs of what they were cut from: (``owner``, _repeated)."""
+    moved = F.transform("repeated", lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
+                                                       (r["end"] + F.col("first")).alias("end")))
+    return places.join(found, "seen").groupBy(owner).agg(F.flatten(F.collect_set(moved)).alias("_repeated"))
+
+
 def repeated_runs(docs: DataFrame, windows: Windows, search: Search, crowd: int = 20_000,
-                  shard_bytes: int = 3_000_000, skip_copies: bool = False) -> DataFrame:
+                  shard_bytes: int = 3_000_000) -> DataFrame:
     """Runs of units of each document that are covered by windows which also start elsewhere.
 
     ``docs`` comes from ``keyed``; its other columns travel along, so that a later
     join of the same documents can use the same shuffled copy. The result has
     ``_key`` and ``_repeated``, an array of runs relative to the document that
-    may overlap, for documents with any. A route with more than ``crowd``
-    segments would put too much into one shard, so its windows are compared by
-    128-bit hashes, each of which is a route of its own.
+    may overlap, for documents with any. Routes of more than ``crowd`` segments
+    have their copies merged before they are sent to a shard, and are split by
+    longer runs if too many different segments are left.
     """
     ship_package(docs.sparkSession)
     routes = _routes(docs.select("_key", "text"), windows)
@@ -197,15 +227,15 @@ def repeated_runs(docs: DataFrame, windows: Windows, search: Search, crowd: int
                          .where("n > 1 OR itself").select("route", (F.col("n") > crowd).alias("crowded")))
     runs = routes.drop("itself").join(shared, "route").groupBy("_key").agg(
         F.collect_set(F.struct("first", "n", "route", "crowded")).alias("_runs"))  # rows that repeat a document have the same runs
-    segments = _segments(docs.join(runs, "_key"), windows).withColumn("seen", F.xxhash64("content", "hashed"))
-    distinct = (segments.drop("_key", "first").repartition("route")  # one shuffle serves the count and the search
-                .groupBy("route", "seen", "hashed", "content").agg(F.count(F.lit(1)).alias("n"))
-                .sortWithinPartitions("route"))
-    found = _search_shards(distinct, windows, search, shard_bytes, skip_copies)
-    moved = F.transform("repeated", lambda r: F.struct((r["start"] + F.col("first")).alias("start"),
-                                                       (r["end"] + F.col("first")).alias("end")))
-    return (segments.select("_key", "first", "seen").join(found, "seen")
-            .groupBy("_key").agg(F.flatten(F.collect_set(moved)).alias("_repeated")))
+    segments = _segments(docs.join(runs, "_key"), windows).withColumn("seen", F.xxhash64("content"))
+    one_each = ["route", "seen", "content"]
+    distinct = (segments.where("NOT crowded").drop("_key", "first").repartition("route")  # one shuffle serves the count and the search
+                .groupBy(one_each).agg(F.count(F.lit(1)).alias("n")).sortWithinPartitions("route"))
+    found = _search_shards(distinct, windows, search, shard_bytes)
+    if not shared.where("crowded").isEmpty():
+        crowded = materialize(segments.where("crowded").groupBy(one_each).agg(F.count(F.lit(1)).alias("n")))
+        found = found.unionByName(_search_crowded(crowded, windows, search, crowd, shard_bytes))
+    return _moved(segments.select("_key", "first", "seen"), "_key", found)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Removal of byte strings that stand more than once in a corpus, found with suffix arrays.
 
-Each shard sorts the suffixes of its segments. The nearest suffixes on either
-side that start earlier in the text give a position's longest previous factor,
-and those that start later its longest following one; a position is repeated
-where one of them is at least as long as the window.
+Each shard sorts the places of its segments by the text that follows them. Of the places
+that stand earlier in the text, the nearest ones on either side in this order share the most
+bytes with a place: its longest previous factor. Where that is as long as the
+window, the place and the earlier one are repeated.
 """
 
 from __future__ import annotations
@@ -16,52 +16,96 @@ from lodestar.llm.repeats import Windows, keyed, repeated_runs
 from lodestar.llm.words import covered
 
 
-def prefix_ranks(text: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
-    """For each start the rank of its first ``length`` bytes in the order of suffixes; equal strings have equal ranks."""
-    if length < 8:
-        raise ValueError("at least eight bytes are compared")
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    eights = np.ndarray((len(text),), ">u8", padded, strides=(1,)).astype(np.uint64)
-    rank, width = np.unique(eights, return_inverse=True)[1], 8
-
-    def join(at: np.ndarray, step: int) -> np.ndarray:
-        return np.unique(rank[at] * (len(text) + 1) + rank[np.minimum(at + step, len(text) - 1)], return_inverse=True)[1]
-
-    every = np.arange(len(text))
-    while 2 * width <= length:
-        rank, width = join(every, width), 2 * width
-    return join(starts, length - width)
-
-
-def nearest_smaller(values: np.ndarray) -> np.ndarray:
-    """For each place the nearest place before it with a smaller value, else -1.
-
-    All places look at once and jump over what the place they look at has passed already.
+def order_by(values: np.ndarray, limit: int) -> np.ndarray:
+    """The order of numbers below ``limit``; packed with their places where 63 bits hold both, which sorts faster."""
+    bits = len(values).bit_length()
+    if limit.bit_length() + bits > 63:
+        return np.argsort(values)
+    packed = values << bits | np.arange(len(values))
+    packed.sort()
+    return packed & (1 << bits) - 1
+
+
+class Suffixes:
+    """Places of a text ranked by the 4, 8, 16 ... bytes that follow, up to half of ``most`` or more."""
+
+    def __init__(self, text: np.ndarray, most: int):
+        if most < 4:
+            raise ValueError("at least four bytes are compared")
+        self.most = most
+        padded = np.concatenate([text, np.zeros(2 * most + 4, np.uint8)]).astype(np.int64)
+        pairs = padded[:-1] << 8 | padded[1:]
+        fours = pairs[:-2] << 16 | pairs[2:]
+        self.size, self.width = len(fours), 4
+        rank, among = self._refined(np.zeros(self.size, np.int64), np.arange(self.size), fours, 1 << 32)
+        self.ranks = [padded, pairs, rank]  # equal where the next 1, 2, 4 ... bytes are
+        while 2 * self.width <= most:
+            among = among[among < len(text)]
+            rank, among = self._refined(rank, among, rank[among + self.width], self.size)
+            self.ranks.append(rank)
+            self.width *= 2
+
+    def _refined(self, rank: np.ndarray, among: np.ndarray, following: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks that tell apart equal ones by what follows, and the places that still share theirs.
+
+        A rank is the number of places with a smaller text, so those of other places stay as they are.
+        """
+        order = order_by(rank[among] * limit + following, (int(rank.max()) + 1) * limit)
+        among, following = among[order], following[order]
+        old, place = rank[among], np.arange(len(among))
+        group = np.append(True, old[1:] != old[:-1])[:len(among)]
+        part = group | np.append(True, following[1:] != following[:-1])[:len(among)]
+        rank = rank.copy()
+        rank[among] = old + np.maximum.accumulate(place * part) - np.maximum.accumulate(place * group)
+        return rank, among[~(part & np.append(part[1:], True)[:len(among)])]
+
+    def order(self, starts: np.ndarray) -> np.ndarray:
+        """The order of ``starts`` by the ``most`` bytes that follow."""
+        rank = self.ranks[-1]
+        return order_by(rank[starts] * self.size + rank[starts + self.most - self.width], self.size ** 2)
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes the texts from ``a`` and ``b`` have in common, up to ``most`` or more."""
+        length = np.zeros(len(a), np.int64)
+        for k in reversed(range(len(self.ranks))):
+            length += (self.ranks[k][a + length] == self.ranks[k][b + length]) * (1 << k)
+        return length
+
+
+def nearest_smaller(values: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place the nearest place before it with a smaller value, else -1, and the least of ``common`` on the way.
+
+    ``common`` belongs to a place and the one before it. All places look at once and
+    jump over what the place they look at has passed already.
     """
-    seen = np.arange(-1, len(values) - 1)
+    seen, least = np.arange(-1, len(values) - 1), common.copy()
     todo = np.flatnonzero(seen >= 0)
     while len(todo):
         todo = todo[values[seen[todo]] >= values[todo]]
-        seen[todo] = seen[seen[todo]]
+        jump = seen[todo]
+        least[todo] = np.minimum(least[todo], least[jump])
+        seen[todo] = seen[jump]
         todo = todo[seen[todo] >= 0]
-    return seen
+    return seen, np.where(seen >= 0, least, 0)
+
 
+def longest_previous(order: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place the length of its longest previous factor and the earlier place that has it (-1 if none).
 
-def repeated_starts(ranks: np.ndarray) -> np.ndarray:
-    """Which of the starts, given in text order with their ranks, have an equal string at another start."""
-    order = np.argsort(ranks, kind="stable")
-    ranked, found = ranks[order], np.zeros(len(order), bool)
-    for places in (order, -order):  # previous factors, then following ones
-        for near in (nearest_smaller(places), len(order) - 1 - nearest_smaller(places[::-1])[::-1]):
-            inside = (near >= 0) & (near < len(order))
-            found[inside] |= ranked[near[inside]] == ranked[inside]
-    result = np.empty(len(order), bool)
-    result[order] = found
-    return result
+    ``order`` holds all places in suffix order, ``common`` what each shares with the one before it there.
+    """
+    left, most = nearest_smaller(order, common)
+    right, other = nearest_smaller(order[::-1], np.append(0, common[:0:-1])[:len(order)])
+    right, other = len(order) - 1 - right[::-1], other[::-1]
+    near = np.where(other > most, right, left)
+    length, source = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    length[order] = np.maximum(most, other)
+    source[order] = np.where(length[order] > 0, order[np.minimum(near, len(order) - 1)], -1)
+    return length, source
 
 
 def search_bytes(window: int):
-    """A search of segments for windows of ``window`` bytes that occur elsewhere, by suffix order over all of them."""
+    """A search of segments for windows of ``window`` bytes that occur elsewhere, by their longest previous factors."""
     def search(segments: list[bytes], twice: np.ndarray) -> list[np.ndarray]:
         text = np.frombuffer(b"".join(segments), np.uint8)
         sizes = np.array([len(s) for s in segments])
@@ -69,7 +113,22 @@ def search_bytes(window: int):
         own = np.repeat(np.arange(len(sizes)), n)
         inside = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
         starts = (np.cumsum(sizes) - sizes)[own] + inside
-        repeated = repeated_starts(prefix_ranks(text, window, starts)) | twice[own]
+        suffixes = Suffixes(text, window)
+        order = suffixes.order(starts)
+        common = np.append(0, suffixes.common(starts[order[:-1]], starts[order[1:]]))[:len(order)]
+        # a segment that is there more than once stands behind the others again; its places are sorted once
+        times = 1 + twice[own[order]]
+        again = np.zeros(times.sum(), bool)
+        again[np.cumsum(times)[times > 1] - 1] = True
+        order, common = np.repeat(order, times), np.repeat(common, times)
+        common[again] = (sizes[own] - inside)[order[again]]
+        number = np.cumsum(np.append(False, twice[own])[1:]) - 1 + len(starts)
+        place = np.where(again, number[order], order)
+        length, source = longest_previous(place, common)
+        found = np.flatnonzero(length >= window)
+        start_of = np.append(np.arange(len(starts)), np.flatnonzero(twice[own]))
+        repeated = np.zeros(len(starts), bool)
+        repeated[start_of[found]] = repeated[start_of[source[found]]] = True
         return [np.flatnonzero(part) for part in np.split(repeated, np.cumsum(n)[:-1])]
 
     return search
@@ -87,7 +146,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
     """
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     docs = keyed(docs.drop(*added))
-    runs = repeated_runs(docs, Windows("bytes", window, 32), search_bytes(window), skip_copies=True)
+    runs = repeated_runs(docs, Windows("bytes", window, 32), search_bytes(window), shard_bytes=500_000)
     kind = pa.struct([("kept", pa.binary()), *[(c, pa.int64()) for c in added[1:]]])
 
     @F.arrow_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")

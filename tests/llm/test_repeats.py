@@ -46,8 +46,9 @@ def test_many_equal_rows(spark):
     assert {(r.n_bytes, r.n_removed) for r in suffixes.drop_repeated_bytes(same.where("doc_id = 7"), window=400).collect()} == {(len(text), len(text))}
 
 
-def test_crowded_routes_give_the_same_runs(docs):
-    windows, search = repeats.Windows("words", 12, 8), substrings.search_words(12)
+@pytest.mark.parametrize("windows,search", [(repeats.Windows("words", 12, 4), substrings.search_words(12)),
+                                            (repeats.Windows("bytes", 90, 32), suffixes.search_bytes(90))])
+def test_crowded_routes_are_split(docs, windows, search):
     keyed = repeats.keyed(docs).select("_key", "text")
 
     def places(crowd):
@@ -57,6 +58,29 @@ def test_crowded_routes_give_the_same_runs(docs):
     assert places(1) == places(10_000)
 
 
+@pytest.mark.parametrize("windows", [repeats.Windows("words", 12, 8), repeats.Windows("bytes", 90, 32)])
+def test_only_the_search_finds_repeats(docs, windows):
+    def nothing(segments, twice):
+        return [np.zeros(0, np.int64)] * len(segments)
+
+    assert repeats.repeated_runs(repeats.keyed(docs), windows, nothing).isEmpty()
+
+
+def test_longest_previous_factors():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        text = rng.integers(0, 2, rng.integers(20, 60)).astype(np.uint8)
+        order = suffixes.Suffixes(text, 16)
+        starts = np.arange(len(text) - 15)
+        places = order.order(starts)
+        common = np.append(0, order.common(starts[places[:-1]], starts[places[1:]]))
+        length, source = suffixes.longest_previous(places, common)
+        for i in starts:
+            shared = [next((k for k in range(16) if text[i + k] != text[j + k]), 16) for j in range(i)]
+            assert min(length[i], 16) == max(shared, default=0)
+            assert source[i] < i and (length[i] == 0 or min(length[i], 16) == shared[source[i]])
+
+
 @pytest.mark.parametrize("n,percent,crowd", [(3, 90, 4000), (5, 80, 4000), (1, 70, 3)])
 def test_similar_documents(docs, documents, n, percent, crowd):
     sets = {}
