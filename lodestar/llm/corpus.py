@@ -28,10 +28,16 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """What identifies a document in joins: its id and a fingerprint of its text.
 
     A null id or text is a value like any other here, so such documents are not
-    lost in a join, and rows that repeat both id and text are one document.
+    lost in a join, and rows that repeat both id and text are one document. The
+    lowest bit of the fingerprint tells a null id from -1.
     """
-    return F.struct(F.coalesce(F.col(doc_id), F.lit(-1)).alias("id"),
-                    F.xxhash64(F.col(doc_id), F.col(text)).alias("print"))
+    marked = F.xxhash64(F.col(doc_id), F.col(text)).bitwiseAND(-2).bitwiseOR(F.col(doc_id).isNull().cast("long"))
+    return F.struct(F.coalesce(F.col(doc_id), F.lit(-1)).alias("id"), marked.alias("print"))
+
+
+def key_id(key: str = "_key") -> Column:
+    """The id that ``document_key`` was made of."""
+    return F.when(F.col(f"{key}.print").bitwiseAND(1) == 0, F.col(f"{key}.id"))
 
 
 def let(value: Column, body) -> Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lodestar.functions.lineage import materialize
-from lodestar.llm.corpus import document_key
+from lodestar.llm.corpus import document_key, key_id
 from lodestar.llm.words import NOT_SPACE, mix, ngram_prints, slices, split_words
 from lodestar.operators.components import connected_components
 from lodestar.operators.graph import Graph, simple_edges
@@ -336,8 +336,7 @@ def _joined(docs: DataFrame, n: int, percent: int, crowd: int) -> DataFrame:
 
     labelled = (profiles.join(classes, "set", "left")
                 .withColumn("_class", F.coalesce("component", "set")))
-    real_id = F.when(F.col("_key.id") != -1, F.col("_key.id"))
-    smallest = materialize(labelled.where("n_shingles > 0").groupBy("_class").agg(F.min(real_id).alias("component_id")))
+    smallest = materialize(labelled.where("n_shingles > 0").groupBy("_class").agg(F.min(key_id()).alias("component_id")))
     result = (labelled.join(smallest, "_class", "left").groupBy("_key")
               .agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id")))
     return (docs.join(result, "_key", "left")

@@ -107,6 +107,14 @@ def test_odd_rows(odd_docs):
                                        jaccard.join_similar)] == [0, 0, 0]
 
 
+def test_negative_and_null_ids_in_groups(spark):
+    text = "some words that three documents share"
+    rows = [(-1, text), (5, text), (None, text), (None, "words of a document on its own")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    got = {(r.doc_id, r.text == text): r.component_id for r in jaccard.join_similar(docs).collect()}
+    assert got == {(-1, True): -1, (5, True): -1, (None, True): -1, (None, False): None}
+
+
 def test_two_sets_are_compared_through_the_tree(monkeypatch):
     asked = []
 
