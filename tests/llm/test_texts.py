@@ -2,6 +2,7 @@
 
 import random
 import re
+import weakref
 from collections import Counter
 from zlib import crc32
 
@@ -145,6 +146,25 @@ def test_chat_round_trip(spark, tokenizer):
             "".join(text for role, text in own if role == "assistant")
 
 
+def test_tokens_of_one_conversation_are_in_memory_at_a_time():
+    alive, most = weakref.WeakSet(), []
+
+    class Tokens:
+        ids, offsets = [7], [(0, 3)]
+
+    class Tokenizer:
+        def encode(self, text, add_special_tokens):
+            tokens = Tokens()
+            alive.add(tokens)
+            most.append(len(alive))
+            return tokens
+
+    talks = pa.array([[{"turn": 0, "role": "assistant", "text": f"made up {i}"}] for i in range(300)])
+    got = chat.encode_all(talks, Tokenizer())
+    assert [chat.parse(row["formatted"]) for row in got.to_pylist()] == [[("assistant", f"made up {i}")] for i in range(300)]
+    assert len(most) == 300 and max(most) <= 2  # the one before lives until its name is used again
+
+
 def test_licenses(spark):
     texts = [None, "", "Under the MIT License, under the mit-license!", "mit the under license", "CC BY-NC and Apache License, Version 2.0",
              "the GNU General Public License, version 3", "under the mit licenses"]
