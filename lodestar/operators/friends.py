@@ -7,7 +7,8 @@ is not already listed by u. Arcs are taken as exported (not symmetrized).
 Scale notes: a friend listed by d users yields d*d pairs, so popular friends
 are dealt to many tasks; counting is partially aggregated before the shuffle on
 (user, candidate), and for all users each pair is built and counted once and
-then mirrored; the top-n cut runs as a partial WindowGroupLimit before the
+then mirrored; suggestions need few of the pairs that have nothing but a popular
+friend in common, so the others are never built (``_mutual_for_best``); the top-n cut runs as a partial WindowGroupLimit before the
 shuffle by user, so a user with millions of candidates sends at most n rows per
 map task. Restricting ``users`` is applied to both inputs, so the pairing only
 starts from those users and reads only the listers of their friends.
@@ -19,6 +20,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from lodestar.functions.lineage import materialize
+from lodestar.functions.ordering import global_rank
 from lodestar.functions.pairing import spread_join
 
 
@@ -68,16 +71,69 @@ def friend_candidates(clean: DataFrame, users=None) -> DataFrame:
             .select("user_id", "candidate_id", "via"))
 
 
-def mutual_friend_counts(clean: DataFrame, users=None) -> DataFrame:
+def _by_favourite(clean: DataFrame) -> DataFrame:
+    """(user_id, via, top): the arcs, each with the friend of its user whom most users list (ties by larger id)."""
+    listed = clean.groupBy("friend_id").agg(F.count(F.lit(1)).alias("_n"))
+    tops = (clean.join(listed, "friend_id").groupBy("user_id")
+            .agg(F.max(F.struct("_n", "friend_id"))["friend_id"].alias("top")))
+    return materialize(clean.join(tops, "user_id").select("user_id", F.col("friend_id").alias("via"), "top"))
+
+
+def _fans(arcs: DataFrame, best: int) -> DataFrame:
+    """(user_id, candidate_id): for every user the ``best`` smallest non-friends with the same ``top``, and some more.
+
+    A top's users are ranked by id. Besides the user, only friends of the user can be
+    in the way, so the search ends that many ranks later.
+    """
+    tops = arcs.where("via = top").select("top", F.col("user_id").alias("id"))
+    ranked = materialize(global_rank(tops, [F.asc("top"), F.asc("id")], "at"))
+    ends = ranked.groupBy("top").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    friends = (arcs.join(tops.select(F.col("id").alias("via"), F.col("top").alias("_top")), "via")
+               .where("top = _top").groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    stop = F.least("last", F.col("first") + best + F.coalesce("n", F.lit(0)))
+    wanted = (ranked.select("top", F.col("id").alias("user_id")).join(ends, "top").join(friends, "user_id", "left")
+              .select("user_id", F.explode(F.sequence("first", stop)).alias("at")))
+    return (spread_join(wanted, ranked.select(F.col("id").alias("candidate_id"), "at"), "at")
+            .where("user_id != candidate_id").select("user_id", "candidate_id"))
+
+
+def _mutual_for_best(clean: DataFrame, best: int) -> DataFrame:
+    """(user_id, candidate_id, n_mutual) with user_id < candidate_id, for all pairs that the ``best`` of a user can need.
+
+    Two users share their tops or not. All other friends that they share are met by
+    pairing the arcs that are not to a user's top with all arcs. What is left are
+    pairs that share a top and no one else: all have one mutual friend, so only
+    those with the smallest ids can be among the best.
+    """
+    arcs = _by_favourite(clean)
+    rest = arcs.where("via != top")
+    a = rest.select("via", F.col("user_id").alias("a"), F.col("top").alias("top_a"))
+
+    def partners(side: DataFrame) -> DataFrame:
+        return side.select("via", F.col("user_id").alias("b"), F.col("top").alias("top_b"))
+
+    shared = (spread_join(a, partners(rest), "via").where("a < b")
+              .unionByName(spread_join(a, partners(arcs.where("via = top")), "via"))
+              .select("a", "b", F.lit(1).alias("n"), (F.col("top_a") == F.col("top_b")).cast("int").alias("same")))
+    fans = _fans(arcs, best).select(F.col("user_id").alias("a"), F.col("candidate_id").alias("b"), F.lit(0).alias("n"), F.lit(1).alias("same"))
+    return (shared.unionByName(fans).groupBy(F.least("a", "b").alias("user_id"), F.greatest("a", "b").alias("candidate_id"))
+            .agg((F.sum("n") + F.max("same")).alias("n_mutual")))
+
+
+def mutual_friend_counts(clean: DataFrame, users=None, best: int | None = None) -> DataFrame:
     """(user_id, candidate_id, n_mutual): distinct shared friends per non-friend pair.
 
     Counting happens before the anti join, so the anti join sees one row per
-    pair instead of one per shared friend.
+    pair instead of one per shared friend. With ``best``, pairs may be left out that are
+    not among the ``best`` of ``recommend_friends`` for their user.
     """
-    pairs = user_pairs(clean, users)
-    if users is None:  # both directions have the same count
-        pairs = pairs.where(F.col("user_id") < F.col("candidate_id"))
-    counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))
+    if users is None and best is not None:
+        counts = _mutual_for_best(clean, best)
+    else:
+        pairs = user_pairs(clean, users)
+        if users is None:  # both directions have the same count
+            pairs = pairs.where(F.col("user_id") < F.col("candidate_id"))
+        counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))
     if users is None:
         ends = [F.col("user_id"), F.col("candidate_id")]
         both = [F.struct(a.alias("user_id"), b.alias("candidate_id")) for a, b in (ends, ends[::-1])]

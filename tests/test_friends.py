@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,24 @@ def test_popular_friend_is_paired_by_many_tasks(spark):
     assert tuple(counts) == (n * (n - 1), 1, 1)
 
 
+def test_pairs_with_only_a_popular_friend_are_not_all_built(spark):
+    n = 2500
+    clean = spark.range(1, n + 1).select(F.col("id").alias("user_id"), F.lit(0).cast("long").alias("friend_id"))
+    counts = fr.mutual_friend_counts(clean, best=10)
+    assert counts.count() < 30 * n  # of n * (n - 1)
+    assert fr.recommend_friends(counts).groupBy("user_id").count().where("count = 10").count() == n
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_suggestions_need_no_other_pairs(spark, seed):
+    rng = random.Random(seed)
+    arcs = {(rng.randrange(120), int(rng.random() ** 3 * 120)) for _ in range(500)} | {(7, k) for k in range(0, 120, 2)}
+    clean = fr.clean_arcs(spark.createDataFrame(sorted(arcs), "user_id BIGINT, friend_id BIGINT"))
+    for n in (1, 4):
+        assert sorted(fr.recommend_friends(fr.mutual_friend_counts(clean, best=n), n).collect()) == \
+            sorted(fr.recommend_friends(fr.mutual_friend_counts(clean), n).collect())
+
+
 def test_early_restriction_equals_late(arcs):
     clean = fr.clean_arcs(arcs)
     late = fr.recommend_friends(fr.mutual_friend_counts(clean)).where(F.col("user_id").isin(5, 9))
