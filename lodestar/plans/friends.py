@@ -104,7 +104,7 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_friends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return fr.recommend_friends(fr.mutual_friend_counts(load_clean_arcs(spark, data_dir)), n)
+    return fr.recommend_friends(fr.mutual_friend_counts(load_clean_arcs(spark, data_dir), best=n), n)
 
 
 def recommend_friends_for_users(spark: SparkSession, data_dir: str,
