@@ -141,5 +141,5 @@ def friend_suggestion_evaluation_job(spark: SparkSession, data_dir: str, n: int
     """How often the first k suggestions bring back one hidden friend of every user, for k up to ``n``."""
     arcs = materialize(fr.hide_last_friends(load_clean_arcs(spark, data_dir)))
     known = arcs.where(~F.col("hidden")).select("user_id", "friend_id")
-    recs = fr.recommend_friends(fr.mutual_friend_counts(known), n)
+    recs = fr.recommend_friends(fr.mutual_friend_counts(known, best=n), n)
     return fr.hit_rates(recs, arcs.where("hidden").select("user_id", "friend_id"), n)
