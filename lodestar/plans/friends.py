@@ -130,7 +130,7 @@ def friend_suggestion_job(spark: SparkSession, data_dir: str,
     out = out_dir or scratch_folder(spark, "friend_suggestions")
     raw = read_table(spark, data_dir, "friend_arcs")
     fr.rejected_arcs(raw).write.mode("overwrite").parquet(f"{out}/rejected_arcs")
-    recs = fr.recommend_friends(fr.mutual_friend_counts(fr.clean_arcs(raw)))
+    recs = fr.recommend_friends(fr.mutual_friend_counts(fr.clean_arcs(raw), best=10))
     recs.write.mode("overwrite").parquet(f"{out}/suggestions")
     written = spark.read.parquet(f"{out}/suggestions")
     fr.suggestion_lists(written).write.mode("overwrite").parquet(f"{out}/suggestion_lists")
