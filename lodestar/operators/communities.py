@@ -19,17 +19,14 @@ from lodestar.operators.graph import Graph, edge_ends
 
 log = logging.getLogger(__name__)
 
-MAX_BROADCAST_COMMUNITIES = 1_000_000
 
-
-def _moved(ends: DataFrame, state: DataFrame, small: bool, twice_m: float, turn: int) -> DataFrame:
+def _moved(ends: DataFrame, state: DataFrame, twice_m: float, turn: int) -> DataFrame:
     """One round: (id, k, community, better) from ``ends(id, other, w)`` and ``state(id, k, community)``.
 
     ``better`` tells whether another community suits a vertex better, also if it waits in this round.
-    ``small`` says that the vertices, and so the communities, are few enough to broadcast.
+    Totals are joined by a shuffle, since sending them to all tasks in every round would load the driver.
     """
-    totals = state.groupBy("community").agg(F.sum("k").alias("total"))
-    totals = F.broadcast(totals) if small else totals
+    totals = state.groupBy("community").agg(F.sum("k").alias("total")).hint("merge")
     links = (ends.join(state.select(F.col("id").alias("other"), "community"), "other")
              .groupBy("id", "community").agg(F.sum("w").alias("w")))
     stay = state.select("id", "community", F.lit(0.0).alias("w"))  # a vertex may have no link into its own community
@@ -49,7 +46,7 @@ def _settle(ends: DataFrame, state: DataFrame, n: int, twice_m: float, max_round
             first_turn: int) -> tuple[DataFrame, int]:
     """Rounds of moves until no more than the share ``least_moves`` of the ``n`` vertices gain from one; also how many still did."""
     for turn in range(first_turn, first_turn + max_rounds):
-        moved = written(_moved(ends, state, n <= MAX_BROADCAST_COMMUNITIES, twice_m, turn))
+        moved = written(_moved(ends, state, twice_m, turn))
         state = moved.select("id", "k", "community")
         n_better = moved.where("better").count()
         if n_better <= least_moves * n:

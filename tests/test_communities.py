@@ -157,3 +157,15 @@ def test_communities_of_the_sample(spark, out_dir):
     edges = {tuple(r) for r in pg.simple_edges(spark, data_dir("sf0.01")).collect()}
     check_communities(edges, pg.modularity_communities(spark, data_dir("sf0.01"), out_dir).collect())
     assert spark.read.parquet(f"{out_dir}/community_ties").agg({"edges_inside": "sum"}).first()[0] > 0
+
+
+def test_totals_of_communities_are_not_sent_to_every_task(spark):
+    ends = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "id BIGINT, other BIGINT, w DOUBLE")
+    state = spark.createDataFrame([(1, 1.0, 1), (2, 1.0, 2)], "id BIGINT, k DOUBLE, community BIGINT")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = communities._moved(ends, state, 2.0, 0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
