@@ -66,9 +66,25 @@ def _not_friends(pairs: DataFrame, clean: DataFrame, users) -> DataFrame:
 
 
 def friend_candidates(clean: DataFrame, users=None) -> DataFrame:
-    """Every (user_id, candidate_id, via) triple behind a suggestion."""
-    return (_not_friends(user_pairs(clean, users), clean, users)
-            .select("user_id", "candidate_id", "via"))
+    """Every (user_id, candidate_id, via) triple behind a suggestion.
+
+    For all users, most triples are pairs of users who share their top friend; friends
+    among them are left out where the pairs are built (``_same_top``), so only the other
+    triples are shuffled.
+    """
+    if users is not None:
+        return (_not_friends(user_pairs(clean, users), clean, users)
+                .select("user_id", "candidate_id", "via"))
+    arcs = _by_favourite(clean)
+    rest, tops = arcs.where("via != top").select("user_id", "via"), arcs.where("via = top").select("user_id", "via")
+
+    def partners(side: DataFrame) -> DataFrame:
+        return side.select(F.col("user_id").alias("candidate_id"), "via")
+
+    pairs = (spread_join(rest, partners(arcs), "via").unionByName(spread_join(tops, partners(rest), "via"))
+             .where("user_id != candidate_id"))
+    return (_not_friends(pairs, clean, None).select("user_id", "candidate_id", "via")
+            .unionByName(_same_top(arcs, _friends_of_same_top(arcs)).select("user_id", "candidate_id", F.col("top").alias("via"))))
 
 
 def _by_favourite(clean: DataFrame) -> DataFrame:
@@ -79,6 +95,34 @@ def _by_favourite(clean: DataFrame) -> DataFrame:
     return materialize(clean.join(tops, "user_id").select("user_id", F.col("friend_id").alias("via"), "top"))
 
 
+def _friends_of_same_top(arcs: DataFrame) -> DataFrame:
+    """(user_id, candidate_id): the arcs between two users with the same ``top``."""
+    tops = arcs.where("via = top").select(F.col("user_id").alias("via"), F.col("top").alias("_top"))
+    return arcs.join(tops, "via").where("top = _top").select("user_id", F.col("via").alias("candidate_id"))
+
+
+def _same_top(arcs: DataFrame, known: DataFrame, most: int = 1_000) -> DataFrame:
+    """(top, user_id, candidate_id) for every two different users with the same ``top``, without the pairs in ``known``.
+
+    A popular friend makes far more of these pairs than there are arcs, so each user
+    brings the known candidates along and they are left out without a shuffle of the
+    pairs. Only pairs of users with more than ``most`` known candidates are shuffled.
+    """
+    tops = arcs.where("via = top").select("top", "user_id")
+    others = tops.withColumnRenamed("user_id", "candidate_id")
+    known = materialize(known.select("user_id", "candidate_id"))
+    busy = materialize(known.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select("user_id"))
+    few = known.join(busy, "user_id", "left_anti").groupBy("user_id").agg(F.collect_list("candidate_id").alias("skip"))
+    calm = tops.join(busy, "user_id", "left_anti").join(few, "user_id", "left").select("top", "user_id", "skip")
+    pairs = (spread_join(calm, others, "top").where("user_id != candidate_id AND (skip IS NULL OR NOT array_contains(skip, candidate_id))")
+             .select("top", "user_id", "candidate_id"))
+    if busy.isEmpty():
+        return pairs
+    return pairs.unionByName(
+        spread_join(tops.join(busy, "user_id", "left_semi").select("top", "user_id"), others, "top").where("user_id != candidate_id")
+        .join(known.join(busy, "user_id", "left_semi"), ["user_id", "candidate_id"], "left_anti").select("top", "user_id", "candidate_id"))
+
+
 def _fans(arcs: DataFrame, best: int) -> DataFrame:
     """(user_id, candidate_id): for every user the ``best`` smallest non-friends with the same ``top``, and some more.
 

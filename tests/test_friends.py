@@ -112,3 +112,28 @@ def test_hit_rates_without_hidden_friends(spark):
     recs = fr.recommend_friends(fr.mutual_friend_counts(arcs))
     rows = fr.hit_rates(recs, split.where("hidden"), 2).collect()
     assert [tuple(r) for r in rows] == [(1, 0, 0, None), (2, 0, 0, None)]
+
+
+@pytest.mark.parametrize("name", ["friend_candidates"])
+def test_pairs_of_a_popular_friend_are_not_shuffled(spark, monkeypatch, name):
+    n, shuffled, not_friends = 200, [], fr._not_friends
+
+    def counted(pairs, *rest):
+        shuffled.append(pairs.count())
+        return not_friends(pairs, *rest)
+
+    monkeypatch.setattr(fr, "_not_friends", counted)
+    lists = {u: {0, u % n + 1} for u in range(1, n + 1)}  # all list 0 and the next user
+    clean = spark.createDataFrame([(u, f) for u, friends in lists.items() for f in friends], "user_id BIGINT, friend_id BIGINT")
+    got = sorted(tuple(r) for r in getattr(fr, name)(clean).collect())
+    last = 0 if name == "friend_candidates" else 1
+    assert got == [(u, c, last) for u in lists for c in lists if c != u and c not in lists[u]]
+    assert sum(shuffled) < 10 * n  # of n * (n - 1)
+
+
+def test_known_candidates_of_busy_users_are_left_out_too(spark):
+    lists = {u: {0, u % 20 + 1, *range(1, u // 5)} - {u} for u in range(1, 21)}
+    arcs = fr._by_favourite(spark.createDataFrame([(u, f) for u, friends in lists.items() for f in friends], "user_id BIGINT, friend_id BIGINT"))
+    left = [(0, u, c) for u in lists for c in lists if c != u and c not in lists[u]]
+    for most in (0, 1, 1_000):
+        assert sorted(tuple(r) for r in fr._same_top(arcs, fr._friends_of_same_top(arcs), most).collect()) == left
