@@ -7,8 +7,8 @@ is not already listed by u. Arcs are taken as exported (not symmetrized).
 Scale notes: a friend listed by d users yields d*d pairs, so popular friends
 are dealt to many tasks; counting is partially aggregated before the shuffle on
 (user, candidate), and for all users each pair is built and counted once and
-then mirrored; suggestions need few of the pairs that have nothing but a popular
-friend in common, so the others are never built (``_mutual_for_best``); the top-n cut runs as a partial WindowGroupLimit before the
+then mirrored; pairs that have nothing but a popular friend in common are not
+shuffled, and suggestions build only the few of them that they need; the top-n cut runs as a partial WindowGroupLimit before the
 shuffle by user, so a user with millions of candidates sends at most n rows per
 map task. Restricting ``users`` is applied to both inputs, so the pairing only
 starts from those users and reads only the listers of their friends.
@@ -132,8 +132,7 @@ def _fans(arcs: DataFrame, best: int) -> DataFrame:
     tops = arcs.where("via = top").select("top", F.col("user_id").alias("id"))
     ranked = materialize(global_rank(tops, [F.asc("top"), F.asc("id")], "at"))
     ends = ranked.groupBy("top").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    friends = (arcs.join(tops.select(F.col("id").alias("via"), F.col("top").alias("_top")), "via")
-               .where("top = _top").groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    friends = _friends_of_same_top(arcs).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     stop = F.least("last", F.col("first") + best + F.coalesce("n", F.lit(0)))
     wanted = (ranked.select("top", F.col("id").alias("user_id")).join(ends, "top").join(friends, "user_id", "left")
               .select("user_id", F.explode(F.sequence("first", stop)).alias("at")))
@@ -141,48 +140,62 @@ def _fans(arcs: DataFrame, best: int) -> DataFrame:
             .where("user_id != candidate_id").select("user_id", "candidate_id"))
 
 
-def _mutual_for_best(clean: DataFrame, best: int) -> DataFrame:
-    """(user_id, candidate_id, n_mutual) with user_id < candidate_id, for all pairs that the ``best`` of a user can need.
+def _sharing_others(arcs: DataFrame) -> DataFrame:
+    """(a, b, n, same): two users for every friend they share, but for a friend who is the top of both.
 
-    Two users share their tops or not. All other friends that they share are met by
-    pairing the arcs that are not to a user's top with all arcs. What is left are
-    pairs that share a top and no one else: all have one mutual friend, so only
-    those with the smallest ids can be among the best.
+    Each two users stand in one order for each friend; ``same`` is 1 if they have the same top.
     """
-    arcs = _by_favourite(clean)
     rest = arcs.where("via != top")
     a = rest.select("via", F.col("user_id").alias("a"), F.col("top").alias("top_a"))
 
     def partners(side: DataFrame) -> DataFrame:
         return side.select("via", F.col("user_id").alias("b"), F.col("top").alias("top_b"))
 
-    shared = (spread_join(a, partners(rest), "via").where("a < b")
-              .unionByName(spread_join(a, partners(arcs.where("via = top")), "via"))
-              .select("a", "b", F.lit(1).alias("n"), (F.col("top_a") == F.col("top_b")).cast("int").alias("same")))
-    fans = _fans(arcs, best).select(F.col("user_id").alias("a"), F.col("candidate_id").alias("b"), F.lit(0).alias("n"), F.lit(1).alias("same"))
-    return (shared.unionByName(fans).groupBy(F.least("a", "b").alias("user_id"), F.greatest("a", "b").alias("candidate_id"))
-            .agg((F.sum("n") + F.max("same")).alias("n_mutual")))
+    return (spread_join(a, partners(rest), "via").where("a < b")
+            .unionByName(spread_join(a, partners(arcs.where("via = top")), "via"))
+            .select("a", "b", F.lit(1).alias("n"), (F.col("top_a") == F.col("top_b")).cast("int").alias("same")))
+
+
+def _counted(shared: DataFrame) -> DataFrame:
+    """(user_id, candidate_id, n_mutual, same) with user_id < candidate_id of ``shared(a, b, n, same)``."""
+    return (shared.groupBy(F.least("a", "b").alias("user_id"), F.greatest("a", "b").alias("candidate_id"))
+            .agg((F.sum("n") + F.max("same")).alias("n_mutual"), F.max("same").alias("same")))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """``pairs`` and the same rows with user_id and candidate_id exchanged."""
+    ends = [F.col("user_id"), F.col("candidate_id")]
+    both = [F.struct(a.alias("user_id"), b.alias("candidate_id")) for a, b in (ends, ends[::-1])]
+    rest = [c for c in pairs.columns if c not in ("user_id", "candidate_id")]
+    return pairs.select(F.explode(F.array(*both)).alias("_pair"), *rest).select("_pair.*", *rest)
 
 
 def mutual_friend_counts(clean: DataFrame, users=None, best: int | None = None) -> DataFrame:
     """(user_id, candidate_id, n_mutual): distinct shared friends per non-friend pair.
 
     Counting happens before the anti join, so the anti join sees one row per
-    pair instead of one per shared friend. With ``best``, pairs may be left out that are
-    not among the ``best`` of ``recommend_friends`` for their user.
+    pair instead of one per shared friend. For all users, two users share their tops or
+    not. All other friends that they share are met by pairing the arcs that are not to a
+    user's top with all arcs. What is left are pairs that share a top and no one else:
+    all have one mutual friend and are written where they are built.
+
+    With ``best``, pairs may be left out that are not among the ``best`` of
+    ``recommend_friends`` for their user: of the pairs with only a top in common, those
+    with the smallest ids are enough.
     """
-    if users is None and best is not None:
-        counts = _mutual_for_best(clean, best)
-    else:
-        pairs = user_pairs(clean, users)
-        if users is None:  # both directions have the same count
-            pairs = pairs.where(F.col("user_id") < F.col("candidate_id"))
-        counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))
-    if users is None:
-        ends = [F.col("user_id"), F.col("candidate_id")]
-        both = [F.struct(a.alias("user_id"), b.alias("candidate_id")) for a, b in (ends, ends[::-1])]
-        counts = counts.select(F.explode(F.array(*both)).alias("_pair"), "n_mutual").select("_pair.*", "n_mutual")
-    return _not_friends(counts, clean, users).select("user_id", "candidate_id", "n_mutual")
+    if users is not None:
+        counts = user_pairs(clean, users).groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))
+        return _not_friends(counts, clean, users).select("user_id", "candidate_id", "n_mutual")
+    arcs = _by_favourite(clean)
+    shared = _sharing_others(arcs)
+    if best is not None:
+        fans = _fans(arcs, best).select(F.col("user_id").alias("a"), F.col("candidate_id").alias("b"), F.lit(0).alias("n"), F.lit(1).alias("same"))
+        counts = _both_ways(_counted(shared.unionByName(fans)).drop("same"))
+        return _not_friends(counts, clean, None).select("user_id", "candidate_id", "n_mutual")
+    counts = materialize(_counted(shared))
+    known = _both_ways(counts.where("same = 1").select("user_id", "candidate_id")).unionByName(_friends_of_same_top(arcs))
+    return (_not_friends(_both_ways(counts.drop("same")), clean, None).select("user_id", "candidate_id", "n_mutual")
+            .unionByName(_same_top(arcs, known).select("user_id", "candidate_id", F.lit(1).cast("long").alias("n_mutual"))))
 
 
 def recommend_friends(counts: DataFrame, n: int = 10) -> DataFrame:

@@ -114,7 +114,7 @@ def test_hit_rates_without_hidden_friends(spark):
     assert [tuple(r) for r in rows] == [(1, 0, 0, None), (2, 0, 0, None)]
 
 
-@pytest.mark.parametrize("name", ["friend_candidates"])
+@pytest.mark.parametrize("name", ["friend_candidates", "mutual_friend_counts"])
 def test_pairs_of_a_popular_friend_are_not_shuffled(spark, monkeypatch, name):
     n, shuffled, not_friends = 200, [], fr._not_friends
 
