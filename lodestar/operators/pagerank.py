@@ -1,34 +1,44 @@
-"""Personalized PageRank for many seeds at once, as Spark joins.
+"""Personalized PageRank for many seeds at once, on blocks of the graph.
 
 The scores solve ``x = b + c * W x`` where W moves mass along weighted arcs
 (``(W x)(dst) = sum of weight * x(src)``). For PageRank on an undirected graph
 W = A D^-1, c is the damping factor and b = (1 - c) e_seed.
 
 Instead of the plain power iteration (error shrinking by c = 0.85 per round),
-the solver runs Chebyshev iteration: I - cW has a real spectrum inside a known
+the solver takes Chebyshev steps: I - cW has a real spectrum inside a known
 interval ([1-c, 1+c] for a random walk on an undirected graph, [1-c, 1] when W
 is similar to a positive semi-definite matrix), so the error shrinks by about
-0.56 per round for c = 0.85 and no inner products are needed. Each round is one
-join of the state with the arcs plus one partially aggregated shuffle keyed by
-(seed, vertex); the state is a reliable checkpoint. Convergence is tested on
-the true residual of every row, relative to the row's value, so vertices far
-from the seed with tiny scores are resolved as well as the large ones.
+0.56 per round for c = 0.85 and no inner products are needed.
+
+A cycle of rounds solves for what is still missing from x, in single precision,
+which halves the messages. x and its true residual are kept in double precision
+and corrected after each cycle, so the result is as exact as with doubles
+throughout (iterative refinement). Convergence is tested on the residual of every
+vertex, relative to its value, so vertices far from the seed with tiny scores are
+resolved as well as the large ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from lodestar.functions.lineage import broadcast_if_small, materialize, materialize_partitioned
+from lodestar.operators.blocks import (LAYOUT, LAYOUT_SQL, MESSAGES_SQL, array_of, block_count, block_of, lay_out,
+                                       receive, send)
 from lodestar.operators.components import connected_components
 from lodestar.operators.graph import Graph, edge_ends, vertex_degrees
+from lodestar.session import ship_package
 
 
 MAX_BROADCAST_SEEDS = 1_000_000
+SEEDS_AT_ONCE = 8
+_STATE_SQL = f"{LAYOUT_SQL}, x binary, r binary, reached bigint, open bigint, residual double, edge boolean"
 
 
 @dataclass
@@ -38,91 +48,111 @@ class SolveResult:
     complete: bool = True  # whether the mass has reached every vertex that it can reach
 
 
-def chebyshev_coefficients(lo: float, hi: float) -> Iterator[tuple[float, float]]:
-    """(alpha_i, beta_i) of Chebyshev iteration for a spectrum in [lo, hi], without end."""
-    d, c = (hi + lo) / 2.0, (hi - lo) / 2.0
-    alpha = 1.0 / d
-    yield alpha, 0.0
-    beta = 0.5 * (c * alpha) ** 2
-    while True:
-        alpha = 1.0 / (d - beta / alpha)
-        yield alpha, beta
-        beta = (c * alpha / 2.0) ** 2
-
-
-def fan_out_table(arcs: DataFrame, restart: DataFrame,
-                  partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """(src, salt, dst, weight, keep): every arc plus one ``keep`` entry per vertex.
-
-    Joining the state with this table once per round both carries each row
-    forward (its ``keep`` entry) and sends its messages along the arcs, so a
-    round reads the previous state exactly once and rounds can be chained
-    without the plan doubling.
-
-    The table is hash-partitioned once on (src, salt) and kept that way, so
-    rounds shuffle only the state, never the graph. A vertex with more
-    entries than an even share (total / partitions) has its entries spread
-    over ceil(degree / share) salts; there are fewer such vertices than
-    partitions, so their (id, salts) table is broadcast. Returns the table and
-    the salts (None when no vertex needs them).
+def chebyshev_steps(lo: float, hi: float, rounds: int) -> list[float]:
+    """Step lengths whose ``rounds`` steps together shrink errors best for a spectrum in [lo, hi].
+
+    Each is as far as possible from those before it, which keeps rounding errors small on the way.
     """
-    spark = arcs.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    arcs = arcs.select("src", "dst", F.col("weight").cast("double"), F.lit(False).alias("keep"))
-    ids = (arcs.select(F.col("src").alias("id")).unionByName(arcs.select(F.col("dst").alias("id")))
-           .unionByName(restart.select("id")).distinct())
-    entries = materialize(arcs.unionByName(ids.select(
-        F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("weight"),
-        F.lit(True).alias("keep"))))
-    per_src = entries.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    total = per_src.agg(F.sum("n")).first()[0] or 0
-    share = max(1, -(-total // n_parts))
-    salts = materialize(per_src.where(F.col("n") > share).select(
-        F.col("src").alias("id"), F.ceil(F.col("n") / F.lit(share)).cast("int").alias("k")))
-    if salts.isEmpty():
-        plain = entries.select("src", F.lit(0).alias("salt"), "dst", "weight", "keep")
-        return materialize_partitioned(plain, n_parts, "src", "salt"), None
-    salted = (entries.join(F.broadcast(salts), entries["src"] == salts["id"], "left")
-              .select("src", F.when(F.col("k").isNull(), F.lit(0))
-                      .otherwise(F.pmod(F.xxhash64("dst"), F.col("k"))).cast("int").alias("salt"),
-                      "dst", "weight", "keep"))
-    return materialize_partitioned(salted, n_parts, "src", "salt"), salts
-
-
-def _round(state: DataFrame, fan_out: DataFrame, salts: DataFrame | None, c: float,
-           alpha: float, beta: float) -> DataFrame:
-    """One Chebyshev step: x += alpha * p with p = r + beta * p and r = b - x + c W x."""
-    keep = F.col("keep")
-    if salts is None:
-        spread = state.select("seed", "id", "b", "x", "p", F.lit(0).alias("salt"))
-    else:
-        spread = (state.join(F.broadcast(salts), "id", "left")
-                  .select("seed", "id", "b", "x", "p",
-                          F.explode(F.sequence(F.lit(0), F.coalesce("k", F.lit(1)) - 1))
-                          .alias("salt")))
-    sent = (spread.join(fan_out, (spread["id"] == fan_out["src"])
-                        & (spread["salt"] == fan_out["salt"]))
-            .select("seed", F.col("dst").alias("id"),
-                    F.when(keep, F.col("b")).otherwise(0.0).alias("b"),
-                    F.when(keep, F.col("x")).otherwise(0.0).alias("x"),
-                    F.when(keep, F.col("p")).otherwise(0.0).alias("p"),
-                    F.when(keep, F.lit(0.0)).otherwise(F.col("x") * F.col("weight")).alias("wx")))
-    merged = sent.groupBy("seed", "id").agg(F.sum("b").alias("b"), F.sum("x").alias("x"),
-                                             F.sum("p").alias("p"), F.sum("wx").alias("wx"))
-    r = F.col("b") - F.col("x") + F.lit(c) * F.col("wx")
-    p_new = r + F.lit(beta) * F.col("p")
-    return merged.select("seed", "id", "b", (F.col("x") + F.lit(alpha) * p_new).alias("x"),
-                         p_new.alias("p"), r.alias("r"))
+    roots = [(hi + lo) / 2 + (hi - lo) / 2 * np.cos((2 * j + 1) * np.pi / (2 * rounds)) for j in range(rounds)]
+    order = [roots.pop(0)]
+    while roots:
+        order.append(roots.pop(int(np.argmax([np.log(np.abs(np.subtract(order, x))).sum() for x in roots]))))
+    return [float(1 / x) for x in order]
+
+
+def _moved(row: pa.Table, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The values z of a block and W z."""
+    z, received = receive(row, messages, np.float32)
+    target, slot, weight = (array_of(row, c, t) for c, t in (("target", np.int32), ("slot", np.int32), ("weight", np.float64)))
+    return z, np.stack([np.bincount(target, weight * values[slot], z.shape[1]) for values in received])
+
+
+def _state(row: pa.Table, x: np.ndarray, r: np.ndarray, rtol: float, atol: float) -> pa.Table:
+    small = np.abs(r) <= np.maximum(rtol * np.abs(x), atol)
+    return pa.table({**{name: row[name] for name in LAYOUT}, "x": pa.array([x.tobytes()], pa.binary()), "r": pa.array([r.tobytes()], pa.binary()),
+                     "reached": [np.count_nonzero(x)], "open": [np.count_nonzero(~small)],
+                     "residual": [float(np.abs(r).max(initial=0.0))], "edge": [bool(((x == 0) & (r != 0)).any())]})
+
+
+def _cycle(state: DataFrame, c: float, steps: list[float], rtol: float, atol: float) -> DataFrame:
+    """``state`` after solving (I - cW) z = r by one step of each length and adding z to x."""
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(k, 1)])
+                r = array_of(row, "r", np.float64).reshape(-1, len(array_of(row, "ids", np.int64)))
+                yield from send(row, (steps[0] * r).astype(np.float32)).to_batches()
+
+    def further(step: float):
+        def take(key: tuple, row: pa.Table, messages: pa.Table) -> pa.Table:
+            z, moved = _moved(row, messages)
+            r = array_of(row, "r", np.float64).reshape(z.shape)
+            return send(row, (z + step * (r - z + c * moved)).astype(np.float32))
+        return take
+
+    def last(key: tuple, row: pa.Table, messages: pa.Table) -> pa.Table:
+        z, moved = _moved(row, messages)
+        x, r = (array_of(row, name, np.float64).reshape(z.shape) for name in ("x", "r"))
+        return _state(row, x + z, r - z + c * moved, rtol, atol)
+
+    messages = state.select("block", "ids", "sent", "sizes", "r").mapInArrow(first, MESSAGES_SQL)
+    known = state.select(*LAYOUT, "r").groupBy("block")
+    for step in steps[1:]:
+        messages = known.cogroup(messages.groupBy("block")).applyInArrow(further(step), MESSAGES_SQL)
+    return state.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(last, _STATE_SQL)
+
+
+def _scores(state: DataFrame, seeds: list[int]) -> DataFrame:
+    """(seed, id, score) of the vertices that the mass has reached."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, x in zip(batch["ids"], batch["x"]):
+                ids = np.frombuffer(ids.as_buffer(), np.int64)
+                for seed, score in zip(seeds, np.frombuffer(x.as_buffer()).reshape(len(seeds), -1)):
+                    some = score != 0
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(some.sum(), seed)), pa.array(ids[some]), pa.array(score[some])],
+                                                     names=["seed", "id", "score"])
+
+    return state.select("ids", "x").mapInArrow(unpack, "seed bigint, id bigint, score double")
+
+
+def _solve(layout: DataFrame, blocks: int, restart: DataFrame, seeds: list[int], c: float, steps: list[float],
+           rtol: float, atol: float, patience: int) -> SolveResult:
+    """The solution for a few ``seeds``."""
+    parts = int(layout.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def start(key: tuple, row: pa.Table, restart: pa.Table) -> pa.Table:
+        ids = array_of(row, "ids", np.int64)
+        r = np.zeros((len(seeds), len(ids)))
+        np.add.at(r, (np.searchsorted(seeds, restart["seed"].to_numpy()), np.searchsorted(ids, restart["id"].to_numpy())),
+                  restart["b"].to_numpy())
+        return _state(row, np.zeros(r.shape), r, rtol, atol)
+
+    chosen = restart.where(F.col("seed").isin(seeds)).select("seed", "id", F.col("b").cast("double"), block_of("id", blocks).alias("block"))
+    state = materialize_partitioned(layout.groupBy("block").cogroup(chosen.groupBy("block"))
+                                    .applyInArrow(start, _STATE_SQL), parts, "block")
+    best, stalled, rounds = (0, float("inf"), float("inf")), 0, 0
+    while True:
+        state = materialize_partitioned(_cycle(state, c, steps, rtol, atol), parts, "block")
+        rounds += len(steps)
+        reached, unresolved, residual, edge = state.agg(F.sum("reached"), F.sum("open"), F.max("residual"), F.bool_or("edge")).first()
+        if unresolved == 0:
+            return SolveResult(_scores(state, seeds), rounds, not edge)
+        better = reached > best[0] or unresolved < best[1] or residual < best[2]
+        stalled = 0 if better else stalled + 1
+        if stalled >= patience:
+            raise RuntimeError(f"the restart system stopped converging after {rounds} rounds with {unresolved} open rows")
+        best = max(reached, best[0]), min(unresolved, best[1]), min(residual, best[2])
 
 
 def solve_restart_system(arcs: DataFrame, restart: DataFrame, c: float,
                          spectrum: tuple[float, float], rtol: float = 1e-10,
-                         atol: float = 1e-15, patience: int = 5, rounds_per_job: int = 8) -> SolveResult:
+                         atol: float = 1e-15, patience: int = 5, rounds_per_job: int = 18) -> SolveResult:
     """Solve ``x = b + c W x`` for every seed.
 
     ``arcs``: (src, dst, weight); ``restart``: (seed, id, b). Rows only appear
-    for vertices the mass has reached, so each seed's work stays inside its
-    component. ``rounds_per_job`` rounds are planned together and then
+    for vertices the mass has reached. ``SEEDS_AT_ONCE`` seeds are solved together.
+    ``rounds_per_job`` rounds are planned together and then
     materialized as a reliable checkpoint, where convergence is tested: every
     row's residual must be within ``rtol`` of its value or below ``atol``. Mass moves
     one arc a round and fades on the way, so in a deep graph the solve ends before
@@ -131,29 +161,20 @@ def solve_restart_system(arcs: DataFrame, restart: DataFrame, c: float,
     reached and neither the residuals nor the number of unresolved rows shrink, the
     solve fails rather than return a part of the result.
     """
-    lo, hi = spectrum
-    coefficients = chebyshev_coefficients(lo, hi)
-    fan_out, salts = fan_out_table(arcs, restart)
-    state = materialize(restart.groupBy("seed", "id").agg(F.sum("b").cast("double").alias("b"))
-                        .select("seed", "id", "b", F.lit(0.0).alias("x"), F.lit(0.0).alias("p"),
-                                F.lit(1.0).alias("r")))
-    best, stalled, it, reached = (0, float("inf"), float("inf")), 0, 0, 0
-    while True:
-        for alpha, beta in islice(coefficients, rounds_per_job):
-            state = _round(state, fan_out, salts, c, alpha, beta)
-            it += 1
-        state = materialize(state)
-        rows, unresolved, residual = state.agg(
-            F.count(F.lit(1)), F.count_if(F.abs("r") > F.greatest(F.lit(rtol) * F.abs("x"), F.lit(atol))),
-            F.coalesce(F.max(F.abs("r")), F.lit(0.0))).first()
-        if unresolved == 0:
-            return SolveResult(state.select("seed", "id", F.col("x").alias("score")), it, rows == reached)
-        reached = rows
-        better = rows > best[0] or unresolved < best[1] or residual < best[2]
-        stalled = 0 if better else stalled + 1
-        if stalled >= patience:
-            raise RuntimeError(f"the restart system stopped converging after {it} rounds with {unresolved} open rows")
-        best = max(rows, best[0]), min(unresolved, best[1]), min(residual, best[2])
+    spark = arcs.sparkSession
+    ship_package(spark)
+    restart = materialize(restart)
+    seeds = sorted(row.seed for row in restart.select("seed").distinct().collect())
+    if not seeds:
+        return SolveResult(spark.createDataFrame([], "seed bigint, id bigint, score double"), 0)
+    arcs = materialize(arcs)
+    blocks = block_count(arcs)
+    layout = lay_out(arcs, restart.select("id"), blocks)
+    steps = chebyshev_steps(*spectrum, rounds_per_job)
+    solved = [_solve(layout, blocks, restart, seeds[k:k + SEEDS_AT_ONCE], c, steps, rtol, atol, patience)
+              for k in range(0, len(seeds), SEEDS_AT_ONCE)]
+    return SolveResult(reduce(DataFrame.unionByName, [s.scores for s in solved]), max(s.iterations for s in solved),
+                       all(s.complete for s in solved))
 
 
 def random_walk_arcs(graph: Graph) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir
+from lodestar.operators import blocks
 from lodestar.operators import components as cc
 from lodestar.operators import cores
 from lodestar.operators import graph as g
@@ -308,3 +309,31 @@ def test_pagerank_on_a_long_path(spark):
     scores = {r.id: r.score for r in pr.personalized_pagerank(graph, spark.createDataFrame([(1,)], "seed BIGINT")).scores.collect()}
     assert scores.keys() == set(range(1, 2001)) and sum(scores.values()) == pytest.approx(1.0)
     assert scores[1] > 0.15 and scores[2000] < 1e-12
+
+
+def test_pagerank_of_more_seeds_than_are_solved_at_once(spark):
+    edges = _random_edges(4, 40, 70)
+    ids = sorted({v for e in edges for v in e})
+    seeds = ids[:pr.SEEDS_AT_ONCE + 3]
+    system = np.eye(len(ids))
+    for a, b in edges:
+        for src, dst in ((a, b), (b, a)):
+            system[ids.index(dst), ids.index(src)] -= 0.85 / sum(src in e for e in edges)
+    exact = np.linalg.inv(system) * 0.15
+    rows = pr.personalized_pagerank(g.simple_graph(arcs_of(spark, edges)), spark.createDataFrame([(s,) for s in seeds], "seed BIGINT")).scores.collect()
+    got = {(r.seed, r.id): r.score for r in rows}
+    expected = {(s, v): exact[ids.index(v), ids.index(s)] for s in seeds for v in ids}
+    assert len(rows) == len(got) and got == pytest.approx({k: x for k, x in expected.items() if x > 0}, rel=1e-8)
+
+
+def test_blocks_send_a_vertex_once_to_each_block(spark):
+    """A vertex with many arcs into a block is one number of the message, not one for each arc."""
+    arcs = spark.createDataFrame([(a, b, 1.0) for k in range(1, 200) for a, b in ((0, k), (k, 0))], "src BIGINT, dst BIGINT, weight DOUBLE")
+    ids = spark.createDataFrame([(0,), (900,)], "id BIGINT")  # 900 has no arcs
+    rows = {r.block: r for r in blocks.lay_out(arcs, ids, 3).collect()}
+    sizes = {b: np.frombuffer(r.sizes, np.int64) for b, r in rows.items()}
+    home = next(b for b, r in rows.items() if 0 in np.frombuffer(r.ids, np.int64))
+    assert sorted(v for r in rows.values() for v in np.frombuffer(r.ids, np.int64)) == [*range(200), 900]
+    assert [sizes[home][b] for b in rows if b != home] == [1, 1]
+    for b in rows.keys() - {home}:
+        assert sizes[b][home] == len(set(np.frombuffer(rows[b].ids, np.int64)) - {900})
