@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from conftest import data_dir
-from lodestar.operators import bridges, communities, reach, triangles
+from lodestar.operators import bridges, communities, neighbourhoods, reach, triangles
 from lodestar.operators import graph as g
 from lodestar.plans import graph as pg
 
@@ -128,6 +128,15 @@ def test_reach(case):
         assert hops == 1 or all(got[v, hops] >= got[v, hops - 1] for v in near)
 
 
+def test_friends_share_a_home(spark):
+    """Most edges stay at home, so that little of what passes along them is shuffled."""
+    edges = [(10 * k + a, 10 * k + b) for k in range(60) for a, b in combinations(range(10), 2)] + [(10 * k, 10 * k + 10) for k in range(59)]
+    graph = g.Graph(spark.range(601), spark.createDataFrame(edges, "src BIGINT, dst BIGINT"))
+    home = {r.id: r.home for r in neighbourhoods.homes(graph.vertices, g.edge_ends(graph.edges), 4).collect()}
+    assert sorted(home) == list(range(601)) and len(set(home.values())) > 16
+    assert sum(home[a] == home[b] for a, b in edges) > 0.9 * len(edges)
+
+
 def check_communities(edges, rows):
     near, community = neighbours(edges), {r.id: r.community for r in rows}
     members = {}
