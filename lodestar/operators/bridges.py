@@ -10,21 +10,24 @@ is left (a chance of 2^-128 of being wrong).
 The side of an edge is a stretch of a walk round its tree that uses every edge
 once in each direction. Where an arc stands in the walk, and what lies behind it,
 is found by doubling: each arc learns from the arc it points to and then points
-twice as far. All steps are logarithmic in the number of vertices, also on long
-paths, and no join meets a vertex's whole neighbourhood in one place.
+twice as far. Long walks are shortened before, so that the work of all rounds
+together grows with the number of arcs. All steps are logarithmic in the number of
+vertices, also on long paths, and no join meets a vertex's whole neighbourhood in
+one place.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lodestar.functions.lineage import broadcast_if_small, materialize, written
 from lodestar.functions.ordering import global_rank
 from lodestar.operators.graph import edge_ends
 
 MAX_BROADCAST_TREES = 1_000_000
+LINKS_AT_ONCE = 500_000
 _LABELS = ("x1", "x2")
 
 
@@ -83,7 +86,40 @@ def _walk(tree: DataFrame, joined: DataFrame, labels: DataFrame) -> DataFrame:
             .select("at", F.when(F.col("start").isNull(), F.col("next")).alias("next"), "src", "dst", *_LABELS))
 
 
-def friendship_bridges(edges: DataFrame) -> DataFrame:
+def _look_ahead(seen: DataFrame, others: DataFrame, takes: Column) -> DataFrame:
+    """``seen`` with the stretch of the arc among ``others`` that each arc points to added where ``takes`` holds, and that arc as ``taken``."""
+    ahead = others.select(F.col("at").alias("next"), F.lit(True).alias("_found"), *[F.col(c).alias(f"_{c}") for c in ("next", "n", *_LABELS, "end")])
+    takes = F.coalesce(F.col("_found") & takes, F.lit(False))
+    return seen.join(ahead, "next", "left").select(
+        "at", F.when(takes, F.col("_next")).otherwise(F.col("next")).alias("next"),
+        F.when(takes, F.col("n") + F.col("_n")).otherwise(F.col("n")).alias("n"),
+        *[F.when(takes, F.col(x).bitwiseXOR(F.col(f"_{x}"))).otherwise(F.col(x)).alias(x) for x in _LABELS],
+        F.when(takes, F.col("_end")).otherwise(F.col("end")).alias("end"), F.when(takes, F.col("next")).alias("taken"))
+
+
+def _to_the_end(arcs: DataFrame, links_at_once: int) -> DataFrame:
+    """(at, n, x1, x2, end): the number of arcs and the labels from each arc to the end of its walk, and which arc that end is.
+
+    Doubling reads every arc in each round. So while more than ``links_at_once`` arcs
+    point to another, about a third of them is taken out first: an arc whose hash is
+    above those of its neighbours joins the one before it. These are filled in at the end.
+    """
+    seen = arcs.select("at", "next", F.lit(1).cast("long").alias("n"), *_LABELS, F.col("at").alias("end"))
+    out = []
+    while seen.where("next IS NOT NULL").count() > links_at_once:
+        own, following, last = (F.xxhash64(c, F.lit(len(out))) for c in ("at", "next", "_next"))
+        shorter = written(_look_ahead(seen, seen, (following > own) & (F.col("_next").isNull() | (following > last))))
+        taken = shorter.where("taken IS NOT NULL").select(F.col("taken").alias("at"))
+        out.append(seen.join(taken, "at", "left_semi"))
+        seen = written(shorter.drop("taken").join(taken, "at", "left_anti"))
+    while not seen.where("next IS NOT NULL").isEmpty():
+        seen = written(_look_ahead(seen, seen, F.lit(True)).drop("taken"))
+    for missing in reversed(out):
+        seen = seen.unionByName(written(_look_ahead(missing, seen, F.lit(True)).drop("taken")))
+    return seen
+
+
+def friendship_bridges(edges: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """(src, dst, cut_off) of every bridge among simple ``edges(src, dst)``.
 
     ``cut_off`` is the number of vertices in the smaller of the two parts that
@@ -96,15 +132,7 @@ def friendship_bridges(edges: DataFrame) -> DataFrame:
     labels = others.groupBy("id").agg(F.bit_xor(F.xxhash64(low, high)).alias("x1"), F.bit_xor(F.xxhash64(high, low, F.lit(1))).alias("x2"))
     arcs = materialize(_walk(tree, joined, labels))
 
-    # n arcs and the labels from each arc to the end of its walk, itself included, and which arc that end is
-    seen = arcs.select("at", "next", F.lit(1).cast("long").alias("n"), *_LABELS, F.col("at").alias("end"))
-    while not seen.where("next IS NOT NULL").isEmpty():
-        ahead = seen.select(F.col("at").alias("next"), F.col("next").alias("_next"), F.col("n").alias("_n"),
-                            *[F.col(x).alias(f"_{x}") for x in _LABELS], F.col("end").alias("_end"))
-        seen = written(seen.join(ahead, "next", "left").select(
-            "at", F.col("_next").alias("next"), (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"),
-            *[F.col(x).bitwiseXOR(F.coalesce(f"_{x}", F.lit(0))).alias(x) for x in _LABELS], F.coalesce("_end", "end").alias("end")))
-
+    seen = _to_the_end(arcs, links_at_once)
     behind = seen.join(arcs.select("at", "src", "dst", *[F.col(x).alias(f"own_{x}") for x in _LABELS]), "at")
     # the arcs between an edge's two directions are those of one side
     side = behind.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(

@@ -112,6 +112,14 @@ def test_bridges(case):
     assert {tuple(r) for r in bridges.friendship_bridges(graph.edges).collect()} == expected
 
 
+def test_bridges_on_shortened_walks(spark):
+    """A path, a star and separate pairs, with walks that are shortened to a few arcs first."""
+    path, star, pairs = ([(k, k + 1) for k in range(40)], [(100, 100 + k) for k in range(1, 20)], [(200 + 2 * k, 201 + 2 * k) for k in range(10)])
+    edges = spark.createDataFrame([*path, (0, 2), *star, *pairs], "src BIGINT, dst BIGINT")
+    expected = {(a, b, min(b, 41 - b)) for a, b in path[2:]} | {(*e, 1) for e in [*star, *pairs]}
+    assert {tuple(r) for r in bridges.friendship_bridges(edges, links_at_once=20).collect()} == expected
+
+
 def test_no_bridges_without_edges(spark):
     assert bridges.friendship_bridges(spark.createDataFrame([], "src BIGINT, dst BIGINT")).collect() == []
 
