@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from conftest import data_dir
-from lodestar.operators import bridges, communities, neighbourhoods, reach, triangles
+from lodestar.operators import bridges, communities, components, neighbourhoods, reach, triangles
 from lodestar.operators import graph as g
 from lodestar.plans import graph as pg
 
@@ -145,6 +145,13 @@ def test_friends_share_a_home(spark):
     assert sum(home[a] == home[b] for a, b in edges) > 0.9 * len(edges)
 
 
+def test_edges_are_told_apart_by_fingerprint(spark):
+    """Whatever their order, equal edges have one fingerprint, and other edges of the same ids have another."""
+    def of(*edges):
+        return components._fingerprint(spark.createDataFrame(edges, "src BIGINT, dst BIGINT"))
+    assert of((1, 2), (3, 4)) == of((3, 4), (1, 2)) != of((1, 3), (2, 4))
+
+
 def check_communities(edges, rows):
     near, community = neighbours(edges), {r.id: r.community for r in rows}
     members = {}
