Store pull ids as the files are read (arm_stats_streaming_job)

Symptom: arm_stats_streaming_job used 456 CPU seconds per GB of pull log, most of it in one stage that only stores the ids of pulls.
Evidence: The ids were written after the shuffle that drops repeats, so each of 12 tasks wrote a small Parquet file for each of 87 days, from a cached copy of all columns.
Fix: Write the ids from the files before that shuffle, repeats included, and compute the totals without a cached copy; the days of a later batch are read from the stored ids instead of running the shuffle twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 172 s, shuffle 0.32 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 135 MB; at 6 GB of input CPU 901 -> 380 s, shuffle 1.93 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.14 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 336 -> 453 MB; with hot keys, at 1 GB of input CPU 755 -> 189 s, shuffle 0.32 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 134 -> 135 MB.

@@ -4,8 +4,10 @@ A repeated delivery has the event_id and logged_at of the first one, however
 late and in whichever file it comes. So each batch drops repeats within itself
 and those of pulls that earlier batches accepted, which are stored by day, so
 that only the days a batch touches are read. Nothing is dropped for being
-late. Rows are stored under the number of their batch, and the totals are a
-snapshot for each batch, so a batch that runs again replaces its own output.
+late. The ids are stored as the files are read, repeats included: after the
+shuffle that drops repeats, every task would write a small file for every day.
+Rows are stored under the number of their batch, and the totals are a snapshot
+for each batch, so a batch that runs again replaces its own output.
 """
 
 from __future__ import annotations
@@ -42,28 +44,25 @@ def fold_pulls(out_dir: str, threshold: float = REWARD_THRESHOLD) -> Callable[[D
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pulls = (batch.where(F.col("outcome").isNotNull()).dropDuplicates(["event_id"])
+        pulls = (batch.where(F.col("outcome").isNotNull())
                  .withColumn("day", F.coalesce(F.to_date("logged_at").cast("string"), F.lit("none"))))
+        (pulls.select("event_id", "day", F.lit(batch_id).cast("long").alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(accepted_dir))
+        pulls = pulls.dropDuplicates(["event_id"])
         earlier = [v for v in committed_versions(spark, state_dir) if v < batch_id]
         if earlier:
-            days = [r.day for r in pulls.select("day").distinct().collect()]
-            known = (spark.read.schema("event_id BIGINT, day STRING, batch BIGINT").parquet(accepted_dir)
-                     .where(F.col("day").isin(days) & (F.col("batch") < batch_id)))
+            accepted = spark.read.schema("event_id BIGINT, day STRING, batch BIGINT").parquet(accepted_dir)
+            days = [r.day for r in accepted.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+            known = accepted.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
             pulls = pulls.join(known.select("day", "event_id"), ["day", "event_id"], "left_anti")
-        pulls = pulls.persist()
-        try:
-            (pulls.select("event_id", "day", F.lit(batch_id).cast("long").alias("batch"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch").parquet(accepted_dir))
-            totals = arm_totals(pulls, threshold)
-            if earlier:
-                before = spark.read.schema(ARM_STATE_SCHEMA).parquet(snapshot_path(state_dir, earlier[-1]))
-                totals = (totals.unionByName(before.select(totals.columns)).groupBy("experiment_id", "arm")
-                          .agg(F.sum("n_played").alias("n_played"), F.sum("reward_sum").alias("reward_sum")))
-            (totals.withColumn("mean_reward", F.col("reward_sum") / F.col("n_played"))
-             .write.mode("overwrite").parquet(snapshot_path(state_dir, batch_id)))
-        finally:
-            pulls.unpersist()
+        totals = arm_totals(pulls, threshold)
+        if earlier:
+            before = spark.read.schema(ARM_STATE_SCHEMA).parquet(snapshot_path(state_dir, earlier[-1]))
+            totals = (totals.unionByName(before.select(totals.columns)).groupBy("experiment_id", "arm")
+                      .agg(F.sum("n_played").alias("n_played"), F.sum("reward_sum").alias("reward_sum")))
+        (totals.withColumn("mean_reward", F.col("reward_sum") / F.col("n_played"))
+         .write.mode("overwrite").parquet(snapshot_path(state_dir, batch_id)))
 
     return fold
 

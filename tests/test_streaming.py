@@ -14,6 +14,7 @@ from lodestar.sources.tables import read_table
 from lodestar.streaming import arms as sa
 from lodestar.streaming import daily as sd
 from lodestar.streaming import sketch as ss
+from lodestar.streaming.upsert import read_latest
 
 
 def land_files(df, column, values, landing, first_index=0, keep_column=True):
@@ -73,6 +74,35 @@ def test_arm_stats_stream_keeps_late_pulls(spark, tmp_path):
     assert_matches_sql(final, folder, pb.PLAYED_ARM_STATS_SQL)
 
 
+def made_up_pulls(spark, rows):
+    """Pulls made up for a test, as (event_id, arm, outcome, logged_at) of experiment 1 in one partition."""
+    table = spark.createDataFrame(rows, "event_id BIGINT, arm INT, outcome DOUBLE, logged_at STRING").coalesce(1)
+    return table.selectExpr("event_id", "1L AS experiment_id", "event_id AS step", "arm", "outcome",
+                            "CAST(logged_at AS TIMESTAMP) AS logged_at")
+
+
+def test_arm_stats_stream_stores_a_day_of_one_file_in_one_file(spark, tmp_path):
+    """The ids of a day are not scattered over small files, one from every shuffle task."""
+    log = made_up_pulls(spark, [(i, i % 3, 0.5, f"2026-03-0{1 + i // 500} 10:00:00") for i in range(1500)])
+    log.write.parquet(f"{tmp_path}/landing/part-0")
+    state = sa.run_arm_stats_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out")
+    assert sorted(state.collect()) == [(1, arm, 500, 500.0, 1.0) for arm in range(3)]
+    assert len(list((tmp_path / "out" / "accepted").rglob("*.parquet"))) == 3
+
+
+def test_arm_stats_fold_with_odd_rows_and_replayed_batches(spark, tmp_path):
+    """Lost outcomes, repeats, pulls without a time or an arm, an empty batch, and batches that run twice."""
+    day, late = "2026-03-01 10:00:00", "2026-02-01 10:00:00"
+    first = [(1, 0, 0.9, day), (1, 0, 0.9, day), (2, 0, 0.1, day), (3, 1, None, day), (4, None, 0.5, day), (5, 1, 0.2, None)]
+    second = [(1, 0, 0.9, day), (5, 1, 0.2, None), (6, 1, 0.0, late), (6, 1, 0.0, late), (7, 2, 1.0, day)]
+    fold = sa.fold_pulls(str(tmp_path))
+    for batch_id, rows in ((0, first), (0, first), (1, []), (2, second), (2, second), (3, first + second)):
+        fold(made_up_pulls(spark, rows), batch_id)
+    state = read_latest(spark, f"{tmp_path}/arm_state", sa.ARM_STATE_SCHEMA)
+    assert sorted(state.collect(), key=str) == [
+        (1, 0, 2, 1.0, 0.5), (1, 1, 2, 1.0, 0.5), (1, 2, 1, 1.0, 1.0), (1, None, 1, 1.0, 1.0)]
+
+
 def test_daily_top_with_late_files(spark, tmp_path):
     folder = data_dir("odd")
     lines = read_table(spark, folder, "stream_lines")
