Sort stored pull ids by date, not by text (arm_stats_stream)

Symptom: In arm_stats_stream the stage that stores pull ids by day was still the one with the most CPU time.
Evidence: Every pull's day was formatted as text, and the sort before the write compared these texts, whose first eight characters are the same all month.
Fix: Partition the stored ids by the date itself; the folders of days keep their names, and ids stored without a time are found under the old and the new folder name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 631 -> 180 s, shuffle 0.32 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 135 MB; at 6 GB of input CPU 859 -> 390 s, shuffle 1.93 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 453 MB; with hot keys, at 1 GB of input CPU 656 -> 183 s, shuffle 0.32 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.35 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 135 MB.

@@ -44,18 +44,19 @@ def fold_pulls(out_dir: str, threshold: float = REWARD_THRESHOLD) -> Callable[[D
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pulls = (batch.where(F.col("outcome").isNotNull())
-                 .withColumn("day", F.coalesce(F.to_date("logged_at").cast("string"), F.lit("none"))))
+        pulls = batch.where(F.col("outcome").isNotNull()).withColumn("day", F.to_date("logged_at"))
         (pulls.select("event_id", "day", F.lit(batch_id).cast("long").alias("batch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch").parquet(accepted_dir))
         pulls = pulls.dropDuplicates(["event_id"])
         earlier = [v for v in committed_versions(spark, state_dir) if v < batch_id]
         if earlier:
-            accepted = spark.read.schema("event_id BIGINT, day STRING, batch BIGINT").parquet(accepted_dir)
+            day = F.coalesce(F.col("day").cast("string"), F.lit("none"))  # as folders name it; "none" is without a time
+            accepted = (spark.read.schema("event_id BIGINT, day STRING, batch BIGINT").parquet(accepted_dir)
+                        .withColumn("day", day))
             days = [r.day for r in accepted.where(F.col("batch") == batch_id).select("day").distinct().collect()]
             known = accepted.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-            pulls = pulls.join(known.select("day", "event_id"), ["day", "event_id"], "left_anti")
+            pulls = pulls.withColumn("day", day).join(known.select("day", "event_id"), ["day", "event_id"], "left_anti")
         totals = arm_totals(pulls, threshold)
         if earlier:
             before = spark.read.schema(ARM_STATE_SCHEMA).parquet(snapshot_path(state_dir, earlier[-1]))

@@ -103,6 +103,17 @@ def test_arm_stats_fold_with_odd_rows_and_replayed_batches(spark, tmp_path):
         (1, 0, 2, 1.0, 0.5), (1, 1, 2, 1.0, 0.5), (1, 2, 1, 1.0, 1.0), (1, None, 1, 1.0, 1.0)]
 
 
+def test_arm_stats_fold_knows_stored_pulls_without_a_time(spark, tmp_path):
+    """Their ids are found in the folder of a missing date and in one named "none"."""
+    fold, out = sa.fold_pulls(str(tmp_path)), str(tmp_path)
+    fold(made_up_pulls(spark, [(3, 0, 0.5, "2026-03-01 10:00:00")]), 0)
+    for event_id, day in ((1, None), (2, "none")):
+        (spark.createDataFrame([(event_id, day, 0)], "event_id BIGINT, day STRING, batch BIGINT")
+         .write.mode("append").partitionBy("day", "batch").parquet(f"{out}/accepted"))
+    fold(made_up_pulls(spark, [(i, 0, 0.5, None) for i in (1, 2, 4)]), 1)
+    assert read_latest(spark, f"{out}/arm_state", sa.ARM_STATE_SCHEMA).collect() == [(1, 0, 2, 2.0, 1.0)]
+
+
 def test_daily_top_with_late_files(spark, tmp_path):
     folder = data_dir("odd")
     lines = read_table(spark, folder, "stream_lines")
