@@ -61,6 +61,9 @@ def user_pairs(clean: DataFrame, users=None) -> DataFrame:
 
 
 def _not_friends(pairs: DataFrame, clean: DataFrame, users) -> DataFrame:
+    """``pairs`` without candidates whom the user lists, as their column ``listed`` tells or else a join with the arcs."""
+    if "listed" in pairs.columns:
+        return pairs.where("NOT listed")
     existing = _restrict(clean, users).select("user_id", F.col("friend_id").alias("candidate_id"))
     return pairs.join(existing, ["user_id", "candidate_id"], "left_anti")
 
@@ -156,18 +159,28 @@ def _sharing_others(arcs: DataFrame) -> DataFrame:
             .select("a", "b", F.lit(1).alias("n"), (F.col("top_a") == F.col("top_b")).cast("int").alias("same")))
 
 
-def _counted(shared: DataFrame) -> DataFrame:
-    """(user_id, candidate_id, n_mutual, same) with user_id < candidate_id of ``shared(a, b, n, same)``."""
-    return (shared.groupBy(F.least("a", "b").alias("user_id"), F.greatest("a", "b").alias("candidate_id"))
-            .agg((F.sum("n") + F.max("same")).alias("n_mutual"), F.max("same").alias("same")))
+def _counted(shared: DataFrame, arcs: DataFrame | None = None) -> DataFrame:
+    """(user_id, candidate_id, n_mutual, same) with user_id < candidate_id of ``shared(a, b, n, same)``.
+
+    With ``arcs``, also ``listed`` and ``lists_back``: whether the user lists the candidate,
+    and the candidate the user. The arcs are grouped along with the pairs, so that the
+    pairs, which are many more, need no second shuffle to find the friends among them.
+    """
+    counts = [(F.sum("n") + F.max("same")).alias("n_mutual"), F.max("same").alias("same")]
+    if arcs is not None:
+        shared = shared.unionByName(
+            arcs.select(F.col("user_id").alias("a"), F.col("via").alias("b"), F.lit(0).alias("n"), F.lit(0).alias("same"),
+                        F.expr("user_id < via").alias("listed"), F.expr("user_id > via").alias("lists_back")), allowMissingColumns=True)
+        counts += [F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("listed", "lists_back")]
+    pairs = shared.groupBy(F.least("a", "b").alias("user_id"), F.greatest("a", "b").alias("candidate_id")).agg(*counts)
+    return pairs.where("n_mutual > 0")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    """``pairs`` and the same rows with user_id and candidate_id exchanged."""
-    ends = [F.col("user_id"), F.col("candidate_id")]
-    both = [F.struct(a.alias("user_id"), b.alias("candidate_id")) for a, b in (ends, ends[::-1])]
-    rest = [c for c in pairs.columns if c not in ("user_id", "candidate_id")]
-    return pairs.select(F.explode(F.array(*both)).alias("_pair"), *rest).select("_pair.*", *rest)
+    """``pairs`` and the same rows seen from the candidate: user_id and candidate_id exchanged, listed and lists_back too."""
+    other = {"user_id": "candidate_id", "candidate_id": "user_id", "listed": "lists_back", "lists_back": "listed"}
+    back = F.struct(*[F.col(other.get(c, c)).alias(c) for c in pairs.columns])
+    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), back)))
 
 
 def mutual_friend_counts(clean: DataFrame, users=None, best: int | None = None) -> DataFrame:
@@ -190,7 +203,7 @@ def mutual_friend_counts(clean: DataFrame, users=None, best: int | None = None)
     shared = _sharing_others(arcs)
     if best is not None:
         fans = _fans(arcs, best).select(F.col("user_id").alias("a"), F.col("candidate_id").alias("b"), F.lit(0).alias("n"), F.lit(1).alias("same"))
-        counts = _both_ways(_counted(shared.unionByName(fans)).drop("same"))
+        counts = _both_ways(_counted(shared.unionByName(fans), arcs).drop("same"))
         return _not_friends(counts, clean, None).select("user_id", "candidate_id", "n_mutual")
     counts = materialize(_counted(shared))
     known = _both_ways(counts.where("same = 1").select("user_id", "candidate_id")).unionByName(_friends_of_same_top(arcs))

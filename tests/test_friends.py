@@ -137,3 +137,14 @@ def test_known_candidates_of_busy_users_are_left_out_too(spark):
     left = [(0, u, c) for u in lists for c in lists if c != u and c not in lists[u]]
     for most in (0, 1, 1_000):
         assert sorted(tuple(r) for r in fr._same_top(arcs, fr._friends_of_same_top(arcs), most).collect()) == left
+
+
+def test_friends_among_counted_pairs_are_found_without_a_join(spark):
+    """Users who list each other both ways, one way or not, besides null, repeated and own ids."""
+    lists = {1: {2, 9}, 2: {1, 9}, 3: {1, 9}, 4: {8, 9}, 5: {4, 8, 9}, 6: {7}, 9: {1, 4}, 10: {8}}
+    rows = [(u, f) for u, friends in lists.items() for f in friends]
+    arcs = spark.createDataFrame(rows + rows[:5] + [(3, 3), (6, None), (11, None)], "user_id BIGINT, friend_id BIGINT")
+    counts = fr.mutual_friend_counts(fr.clean_arcs(arcs), best=10)
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(
+        (u, c, len(lists[u] & lists[c])) for u in lists for c in lists if u != c and c not in lists[u] and lists[u] & lists[c])
+    assert "LeftAnti" not in counts._jdf.queryExecution().optimizedPlan().toString()
